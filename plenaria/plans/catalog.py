@@ -264,13 +264,8 @@ def entity_term_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly, three-month and yearly calendars of every term, stacked."""
-    terms = _t(spark, base, "gov_terms")
-    out = None
-    for m in (1, 3, 12):
-        part = series.term_calendar(terms, m).withColumn("months", F.lit(m))
-        out = part if out is None else out.unionByName(part)
-    return out.select("months", "term", "bin_start", "bin_end")
+    """Monthly bins of every term."""
+    return series.term_calendar(_t(spark, base, "gov_terms"), 1).select("term", "bin_start", "bin_end")
 
 
 def assign_bins(spark: SparkSession, base: str) -> DataFrame:
