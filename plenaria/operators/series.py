@@ -241,10 +241,26 @@ def member_series(votes: DataFrame, terms: DataFrame, months: int = 1, adjust: b
     )
 
 
+def bin_peaks(votes: DataFrame, terms: DataFrame, months: int, keys: Sequence[str]) -> DataFrame:
+    """Pro and anti counts of every non-empty bin, per entity (no spine, no filling).
+
+    The largest count of a series always sits in a non-empty bin, so chart
+    scales need only these aggregates.
+    """
+    counts = _bin_counts(assign_bins(votes, terms, months), keys)
+    return counts.select(
+        F.col("pro_votes"), (F.col("total_votes") - F.col("pro_votes")).alias("anti_votes")
+    )
+
+
 def series_maxima(
     party_bins: DataFrame, member_bins: DataFrame, chamber_bins: DataFrame
 ) -> DataFrame:
-    """Largest single-bin pro or anti count per series family, for chart scales."""
+    """Largest single-bin pro or anti count per series family, for chart scales.
+
+    Each input has ``pro_votes`` and ``anti_votes`` per bin: a series or the
+    output of :func:`bin_peaks`.
+    """
     def peak(df: DataFrame, family: str) -> DataFrame:
         return df.select(
             F.lit(family).alias("family"),

@@ -320,19 +320,19 @@ def forward_fill_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def series_maxima(spark: SparkSession, base: str) -> DataFrame:
+    """Chart-scale maxima: party and member series at 1, 3 and 12 months, chamber monthly."""
     rated = _rated(spark, base)
     terms = _t(spark, base, "gov_terms")
 
-    def stack(fn):
+    def stack(keys):
         out = None
         for m in (1, 3, 12):
-            part = fn(rated, terms, m, False)
+            part = series.bin_peaks(rated, terms, m, keys)
             out = part if out is None else out.unionByName(part)
         return out
 
-    return series.series_maxima(
-        stack(series.party_series), stack(series.member_series), series.chamber_series(rated, terms, 1, False)
-    )
+    chamber = series.bin_peaks(rated.withColumn("party", F.lit(series.CHAMBER_LABEL)), terms, 1, ["party"])
+    return series.series_maxima(stack(["party"]), stack(["member_id"]), chamber)
 
 
 # --- documents --------------------------------------------------------------
