@@ -21,6 +21,7 @@ from plenaria.operators import backfill, cleaning, dimensions, ingest, scorecard
 from plenaria.plans import load, refresh, reports
 from plenaria.session import fresh_dir, read_table, table_path
 from plenaria.sources import landed, votetable
+from plenaria.streaming.ingest import stream_votes
 
 # Years of landed listings a full load covers, and the day a refresh runs as of.
 FIRST_LISTING_YEAR = 2019
@@ -465,6 +466,30 @@ def incremental_refresh_vote_table(spark: SparkSession, base: str) -> DataFrame:
     return votetable.read_vote_table(spark, out)
 
 
+def stream_vote_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed documents table into a copy of the stored vote table.
+
+    The documents file is read as a file stream (available files, then
+    stop), rows are appended by key anti-join, and the table is read back.
+    """
+    table = fresh_dir(spark, "streamed-table")
+    votetable.write_vote_table(_t(spark, base, "ballots"), table)
+    docs_file = table_path(base, "roll_call_docs")
+    query = stream_votes(
+        spark,
+        base,
+        table,
+        fresh_dir(spark, "stream-checkpoint"),
+        _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR),
+        _details(spark, base),
+        _dims(spark, base),
+        file_pattern=os.path.basename(docs_file),
+        schema=spark.read.parquet(docs_file).schema,
+    )
+    query.awaitTermination()
+    return votetable.read_vote_table(spark, table)
+
+
 # --- storage and export -----------------------------------------------------
 
 
