@@ -119,11 +119,37 @@ def _bin_counts(binned: DataFrame, keys: Sequence[str], extra: Sequence = ()) ->
 
 
 def _widen(counts: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every bin of the term for each entity-term with votes; empty bins get 0 counts."""
-    spine = counts.select(*keys, "term").distinct().join(bounded_broadcast(calendar), "term")
-    full = spine.join(counts, [*keys, "term", "bin_index"], "left")
-    return full.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ("total_votes", "pro_votes", "roll_calls")}
+    """Every bin of the term for each entity-term with votes; empty bins get 0 counts.
+
+    The non-empty bins of an entity-term are gathered into one map (at most
+    the term's bin count, whatever the data volume), joined to the term's
+    broadcast bin list and exploded, so the aggregate is computed once and
+    the windows that follow reuse the (entity, term) partitioning.
+    """
+    values = [c for c in counts.columns if c not in (*keys, "term", "bin_index")]
+    per_entity = counts.groupBy(*keys, "term").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.col("bin_index"), F.struct(*[F.col(c) for c in values])))
+        ).alias("_filled")
+    )
+    bins = calendar.groupBy("term").agg(
+        F.array_sort(F.collect_list(F.struct("bin_index", "bin_start", "bin_end"))).alias("_bins")
+    )
+    exploded = per_entity.join(bounded_broadcast(bins), "term").select(
+        *keys, "term", "_filled", F.explode("_bins").alias("_b")
+    )
+    found = F.try_element_at(F.col("_filled"), F.col("_b.bin_index"))
+    counted = ("total_votes", "pro_votes", "roll_calls")
+    return exploded.select(
+        *keys,
+        "term",
+        F.col("_b.bin_index").alias("bin_index"),
+        F.col("_b.bin_start").alias("bin_start"),
+        F.col("_b.bin_end").alias("bin_end"),
+        *[
+            (F.coalesce(found.getField(c), F.lit(0).cast("long")) if c in counted else found.getField(c)).alias(c)
+            for c in values
+        ],
     )
 
 
@@ -225,20 +251,21 @@ def member_series(votes: DataFrame, terms: DataFrame, months: int = 1, adjust: b
     counts = _bin_counts(
         binned,
         keys,
-        [F.min_by(F.struct("party", "state"), ballot_order()).alias("_first")],
+        [
+            F.min_by(F.struct("party", "state"), ballot_order()).alias("_first"),
+            F.max_by("member_name", ballot_order()).alias("_name"),
+            F.max(ballot_order()).alias("_name_order"),
+        ],
     ).withColumns({"party": F.col("_first.party"), "state": F.col("_first.state")}).drop("_first")
     calendar = term_calendar(terms, months)
     series = _rates(_widen(counts, calendar, keys))
+    member_term = Window.partitionBy("member_id", "term")
+    series = series.withColumn("member_name", F.max_by("_name", "_name_order").over(member_term))
     if adjust:
         series = forward_fill_gaps(
             trim_empty_edges(series, keys), keys, ["pro_pct", "anti_pct", "party"]
         )
-    names = votes.groupBy("term", "member_id").agg(
-        F.max_by("member_name", ballot_order()).alias("member_name")
-    )
-    return series.join(names, ["term", "member_id"]).select(
-        "member_id", "member_name", "party", "state", "term", *SERIES_COLUMNS
-    )
+    return series.select("member_id", "member_name", "party", "state", "term", *SERIES_COLUMNS)
 
 
 def bin_peaks(votes: DataFrame, terms: DataFrame, months: int, keys: Sequence[str]) -> DataFrame:
