@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.dates import parse_day_first
 from plenaria.functions.text import ustrip
+from plenaria.session import bounded_broadcast
 
 # Bench code of the government leader in the guidance block.
 GOVERNMENT_BENCH = "GOV."
 FREE_VOTE = "Liberado"
+# Listed bills per year are broadcast to the document side up to this many
+# rows; beyond it the join shuffles (and adaptive execution splits hot keys).
+LISTED_BILLS_BROADCAST_ROWS = 2_000_000
 
 
 def distinct_bills(listings: DataFrame) -> DataFrame:
@@ -134,9 +138,12 @@ def roll_calls_in_listing_year(
 
     A bill listed in two years keeps each roll call once.  The listing side
     (bills per year) is joined to the exploded roll calls on bill key and
-    year, so a hot bill's roll calls are never funnelled through one key.
+    year; it is broadcast when its row count is within bound, so the roll
+    calls of a hot bill are never shuffled onto one key.
     """
-    keyed = distinct_bills(listings).join(bill_keys(details), "bill_id")
+    keyed = bounded_broadcast(
+        distinct_bills(listings).join(bill_keys(details), "bill_id"), LISTED_BILLS_BROADCAST_ROWS
+    )
     rc = explode_roll_calls(documents, strict_dates=strict_dates)
     return rc.join(
         keyed,

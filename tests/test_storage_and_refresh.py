@@ -102,3 +102,15 @@ def test_failed_refresh_leaves_previous_run_readable(spark, stored, tmp_path, mo
     history = spark.read.text(os.path.join(first, "historicos")).first()[0]
     assert '"historico"' in history
     assert spark.read.option("header", "true").csv(os.path.join(first, "governos")).count() > 0
+
+
+def test_json_document_and_large_report_fallback(spark, stored, tmp_path):
+    from plenaria.sources.exports import export_json_document
+
+    small = str(tmp_path / "doc")
+    export_json_document(stored.select("member_id", "roll_call_id"), small, order=["member_id", "roll_call_id"])
+    text = spark.read.text(small).collect()
+    assert len(text) == 1 and text[0][0].startswith("[") and text[0][0].count("member_id") == stored.count()
+    large = str(tmp_path / "lines")
+    export_json_document(stored.select("member_id"), large, max_rows=2)
+    assert spark.read.json(large).count() == stored.count()
