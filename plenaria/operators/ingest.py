@@ -68,7 +68,7 @@ def explode_roll_calls(documents: DataFrame, strict_dates: bool = False) -> Data
         ustrip("Sigla").alias("bill_type"),
         ustrip("Numero").alias("bill_number"),
         ustrip("Ano").alias("bill_year"),
-        "fetched_at",
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
         F.explode("Votacoes.Votacao").alias("_rc"),
     )
     date_text = ustrip(F.col("_rc._Data"))
@@ -120,8 +120,10 @@ def link_bill_documents(
         ustrip("Sigla").alias("bill_type"),
         ustrip("Numero").alias("bill_number"),
         ustrip("Ano").alias("bill_year"),
-        "fetched_at",
-        F.coalesce(F.size("Votacoes.Votacao"), F.lit(0)).alias("roll_calls"),
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        F.when(F.col("Votacoes.Votacao").isNull(), F.lit(0))
+        .otherwise(F.size("Votacoes.Votacao"))
+        .alias("roll_calls"),
     )
     key = ["bill_type", "bill_number", "bill_year"]
     linked = keyed.join(docs, key).select(

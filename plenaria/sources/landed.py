@@ -48,7 +48,12 @@ def read_bill_details(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def read_roll_call_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One nested document per bill fetch, with all its roll calls."""
     raw = _read(spark, path, fmt, DOCUMENT_SCHEMA)
-    return raw.select(*[F.col(f.name) for f in DOCUMENT_SCHEMA.fields if f.name in raw.columns])
+    cols = [
+        F.col(f.name).cast("timestamp").alias(f.name) if f.name == "fetched_at" else F.col(f.name)
+        for f in DOCUMENT_SCHEMA.fields
+        if f.name in raw.columns
+    ]
+    return raw.select(*cols)
 
 
 def session_key(path_col: F.Column) -> F.Column:
