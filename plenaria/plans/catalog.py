@@ -287,6 +287,11 @@ def party_series_quarterly_raw(spark: SparkSession, base: str) -> DataFrame:
     return series.party_series(_rated(spark, base), _t(spark, base, "gov_terms"), 3, False)
 
 
+def party_series_yearly_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Twelve-month party series with every bin of each term, neither trimmed nor filled."""
+    return series.party_series(_rated(spark, base), _t(spark, base, "gov_terms"), 12, False)
+
+
 def chamber_series_monthly(spark: SparkSession, base: str) -> DataFrame:
     return series.chamber_series(_rated(spark, base), _t(spark, base, "gov_terms"), 1, True)
 
