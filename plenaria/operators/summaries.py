@@ -41,14 +41,12 @@ def historical_support(votes: DataFrame) -> DataFrame:
 def compare_with_history(history: DataFrame) -> DataFrame:
     """Mark each term above, equal to or below the all-time rate in whole percent."""
     whole = rate_hundredths("pro_votes", "total_votes").cast("int")
-    all_time = history.where(F.col("term") == ALL_TIME_LABEL).select(
-        F.col("term").alias("_label"), whole.alias("all_pct")
-    )
+    # The all-time rate is a single value: a scalar subquery computed once.
+    all_pct = history.where(F.col("term") == ALL_TIME_LABEL).select(whole).scalar()
     terms = history.where(F.col("term") != ALL_TIME_LABEL).select(
-        "term", whole.alias("term_pct"), F.lit(ALL_TIME_LABEL).alias("_label")
+        "term", whole.alias("term_pct"), all_pct.alias("all_pct")
     )
-    # Each term meets the one all-time row through an equi-join on its label.
-    return terms.join(F.broadcast(all_time), "_label").select(
+    return terms.select(
         "term",
         "term_pct",
         "all_pct",
