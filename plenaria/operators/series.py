@@ -268,14 +268,62 @@ def member_series(votes: DataFrame, terms: DataFrame, months: int = 1, adjust: b
     return series.select("member_id", "member_name", "party", "state", "term", *SERIES_COLUMNS)
 
 
-def bin_peaks(votes: DataFrame, terms: DataFrame, months: int, keys: Sequence[str]) -> DataFrame:
-    """Pro and anti counts of every non-empty bin, per entity (no spine, no filling).
+# Series families of the chart scales and the entity column of each.
+FAMILY_KEYS = {"partidos": "party", "deputados": "member_id", "todos": None}
 
-    The largest count of a series always sits in a non-empty bin, so chart
-    scales need only these aggregates.
+
+def monthly_family_counts(votes: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pro and total votes of every non-empty monthly bin, per party, per member and for the chamber.
+
+    One aggregate over three grouping sets shuffles the votes once for all
+    three families, after map-side partial counts.  Columns: ``family``,
+    ``entity`` (NULL for the chamber), ``term``, ``bin_index``,
+    ``pro_votes``, ``total_votes``.
     """
-    counts = _bin_counts(assign_bins(votes, terms, months), keys)
+    binned = assign_bins(votes, terms, 1)
+    sets = [[key, "term", "bin_index"] if key else ["term", "bin_index"] for key in FAMILY_KEYS.values()]
+    counts = binned.groupingSets(sets, "party", "member_id", "term", "bin_index").agg(
+        F.count(F.lit(1)).alias("total_votes"),
+        F.count_if(F.col("is_pro")).alias("pro_votes"),
+        F.grouping("party").alias("_no_party"),
+        F.grouping("member_id").alias("_no_member"),
+    )
+    family = (
+        F.when(F.col("_no_party") == 0, F.lit("partidos"))
+        .when(F.col("_no_member") == 0, F.lit("deputados"))
+        .otherwise(F.lit("todos"))
+    )
+    entity = F.when(F.col("_no_party") == 0, F.col("party")).otherwise(F.col("member_id"))
     return counts.select(
+        family.alias("family"), entity.alias("entity"), "term", "bin_index", "pro_votes", "total_votes"
+    )
+
+
+def coarsen_bins(monthly: DataFrame, months: int) -> DataFrame:
+    """Sum monthly bin counts into bins of ``months`` months.
+
+    Bins of every frequency share the term's anchor, so monthly bin ``i``
+    lies in bin ``floor(i / months)`` and the stub (-1) stays the stub.
+    """
+    months = check_months(months)
+    if months == 1:
+        return monthly
+    idx = F.when(F.col("bin_index") < 0, F.lit(-1)).otherwise(
+        F.floor(F.col("bin_index") / months).cast("int")
+    )
+    return monthly.groupBy("family", "entity", "term", idx.alias("bin_index")).agg(
+        F.sum("pro_votes").alias("pro_votes"), F.sum("total_votes").alias("total_votes")
+    )
+
+
+def bin_peaks(monthly: DataFrame, family: str, months: int) -> DataFrame:
+    """Pro and anti counts of every non-empty bin of one family at one frequency.
+
+    The largest count of a series always sits in a non-empty bin, so chart
+    scales need only these sums, not the widened and filled series.
+    """
+    bins = coarsen_bins(monthly.where(F.col("family") == family), months)
+    return bins.select(
         F.col("pro_votes"), (F.col("total_votes") - F.col("pro_votes")).alias("anti_votes")
     )
 

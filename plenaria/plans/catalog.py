@@ -327,18 +327,16 @@ def forward_fill_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def series_maxima(spark: SparkSession, base: str) -> DataFrame:
     """Chart-scale maxima: party and member series at 1, 3 and 12 months, chamber monthly."""
-    rated = _rated(spark, base)
-    terms = _t(spark, base, "gov_terms")
+    monthly = series.monthly_family_counts(_rated(spark, base), _t(spark, base, "gov_terms"))
 
-    def stack(keys):
+    def stack(family):
         out = None
         for m in (1, 3, 12):
-            part = series.bin_peaks(rated, terms, m, keys)
+            part = series.bin_peaks(monthly, family, m)
             out = part if out is None else out.unionByName(part)
         return out
 
-    chamber = series.bin_peaks(rated.withColumn("party", F.lit(series.CHAMBER_LABEL)), terms, 1, ["party"])
-    return series.series_maxima(stack(["party"]), stack(["member_id"]), chamber)
+    return series.series_maxima(stack("partidos"), stack("deputados"), series.bin_peaks(monthly, "todos", 1))
 
 
 # --- documents --------------------------------------------------------------
