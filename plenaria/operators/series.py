@@ -349,3 +349,22 @@ def series_maxima(
         .groupBy("family")
         .agg(F.max("_v").cast("long").alias("max_votes"))
     )
+
+
+def chart_maxima(votes: DataFrame, terms: DataFrame, months: Sequence[int] = (1, 3, 12)) -> DataFrame:
+    """Chart-scale maxima straight from rated votes.
+
+    Party and member maxima span every frequency in ``months``; the
+    chamber's uses monthly bins.  All of them come from one grouping-sets
+    aggregate of monthly bins, so no series has to be widened or filled.
+    """
+    monthly = monthly_family_counts(votes, terms)
+
+    def stacked(family: str) -> DataFrame:
+        parts = [bin_peaks(monthly, family, m) for m in months]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    return series_maxima(stacked("partidos"), stacked("deputados"), bin_peaks(monthly, "todos", 1))

@@ -327,16 +327,7 @@ def forward_fill_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def series_maxima(spark: SparkSession, base: str) -> DataFrame:
     """Chart-scale maxima: party and member series at 1, 3 and 12 months, chamber monthly."""
-    monthly = series.monthly_family_counts(_rated(spark, base), _t(spark, base, "gov_terms"))
-
-    def stack(family):
-        out = None
-        for m in (1, 3, 12):
-            part = series.bin_peaks(monthly, family, m)
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    return series.series_maxima(stack("partidos"), stack("deputados"), series.bin_peaks(monthly, "todos", 1))
+    return series.chart_maxima(_rated(spark, base), _t(spark, base, "gov_terms"), (1, 3, 12))
 
 
 # --- documents --------------------------------------------------------------
