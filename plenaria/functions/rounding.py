@@ -7,13 +7,15 @@ integer arithmetic:
 
 * ``k = (100 p) div t`` and ``r = (100 p) mod t``.  Without a tie
   (``2r != t``) the answer is ``k`` or ``k + 1`` as usual.
-* On a tie the quotient is ``q = N / 200`` with ``N = 2k + 1``.  With
-  ``2**e <= q < 2**(e+1)`` the double nearest to ``q`` has 53 significant
-  bits, i.e. it is ``q * 2**s`` rounded to an integer for ``s = 52 - e``.
-  The fractional part of ``q * 2**s`` is ``(N * 2**(s-3) mod 25) / 25``, so
-  the double lies above ``q`` exactly when that residue is at least 13.
-  When ``25`` divides ``N`` the double equals ``q`` and Python rounds half to
-  even on the decimal digit.
+* On a tie the quotient is ``q = N / 200`` with ``N = 2k + 1``.  When ``25``
+  divides ``N`` the double equals ``q`` and Python rounds half to even on
+  the decimal digit.  Otherwise the double nearest to ``q`` is the double
+  nearest to ``y = N / 25``, scaled by ``1/8``.  With ``2**e <= y <
+  2**(e+1)`` that double is ``y * 2**(52-e)`` rounded to an integer, whose
+  fractional part is ``(N * 2**(52-e) mod 25) / 25``; so the double lies
+  above ``q``, and the rate rounds up, exactly when that residue is at least
+  13.  The exponent is exact: with ``L`` the position of ``N``'s top bit,
+  ``e`` is ``L - 4`` when ``16 N >= 25 * 2**L`` and ``L - 5`` otherwise.
 
 The rule holds for any ``q < 2**50``, rates above 1 included (attendance can
 exceed 1 when roll-call ids repeat).
@@ -30,22 +32,11 @@ POW2_MOD25 = [pow(2, j, 25) for j in range(20)]
 
 def _tie_rounds_up(k: Column) -> Column:
     n = k * 2 + 1
-    e0 = F.floor(F.log2(n.cast("double") / F.lit(200.0))).cast("int")
-    lhs = F.call_function("shiftleft", F.lit(200).cast("long"), F.greatest(e0, F.lit(0)))
-    rhs = F.call_function("shiftleft", n, F.greatest(-e0, F.lit(0)))
-    e = (
-        F.when(lhs > rhs, e0 - 1)
-        .when(lhs * 2 <= rhs, e0 + 1)
-        .otherwise(e0)
-    )
-    pow2 = F.element_at(
-        F.array(*[F.lit(v) for v in POW2_MOD25]),
-        F.pmod(F.lit(49) - e, F.lit(20)) + 1,
-    )
-    residue = F.pmod(F.pmod(n, F.lit(25)) * pow2, F.lit(25))
-    return F.when(F.pmod(n, F.lit(25)) == 0, F.pmod(k, F.lit(2)) == 1).otherwise(
-        residue >= 13
-    )
+    top_bit = F.length(F.bin(n)) - 1
+    e = top_bit - 4 - F.when(n * 16 < F.call_function("shiftleft", F.lit(25).cast("long"), top_bit), 1).otherwise(0)
+    pow2 = F.element_at(F.array(*[F.lit(v) for v in POW2_MOD25]), F.pmod(F.lit(52) - e, F.lit(20)) + 1)
+    n_mod = F.pmod(n, F.lit(25))
+    return F.when(n_mod == 0, F.pmod(k, F.lit(2)) == 1).otherwise(F.pmod(n_mod * pow2, F.lit(25)) >= 13)
 
 
 def rate_hundredths(num: Column | str, den: Column | str) -> Column:
@@ -56,13 +47,8 @@ def rate_hundredths(num: Column | str, den: Column | str) -> Column:
     a = p * 100
     r = F.pmod(a, safe_t)
     k = ((a - r) / safe_t).cast("long")
-    rounded = (
-        F.when(r * 2 > safe_t, k + 1)
-        .when(r * 2 < safe_t, k)
-        .when(_tie_rounds_up(k), k + 1)
-        .otherwise(k)
-    )
-    return F.when(safe_t.isNotNull(), rounded)
+    up = F.when(r * 2 > safe_t, True).when(r * 2 < safe_t, False).otherwise(_tie_rounds_up(k))
+    return F.when(safe_t.isNotNull(), k + F.when(up, 1).otherwise(0))
 
 
 def rate(num: Column | str, den: Column | str) -> Column:
@@ -88,18 +74,12 @@ def js_whole_percent(num: Column | str, den: Column | str) -> Column:
 
 def python_round_hundredths(p: int, t: int) -> int:
     """Pure-Python mirror of :func:`rate_hundredths`, for tests and checks."""
-    import math
-
     k, r = divmod(100 * p, t)
     if 2 * r != t:
         return k + (1 if 2 * r > t else 0)
     n = 2 * k + 1
     if n % 25 == 0:
         return k + (k % 2)
-    e = math.floor(math.log2(n / 200.0))
-    lhs, rhs = 200 << max(e, 0), n << max(-e, 0)
-    if lhs > rhs:
-        e -= 1
-    elif 2 * lhs <= rhs:
-        e += 1
-    return k + (1 if (n % 25) * POW2_MOD25[(49 - e) % 20] % 25 >= 13 else 0)
+    top_bit = n.bit_length() - 1
+    e = top_bit - 4 - (1 if 16 * n < 25 << top_bit else 0)
+    return k + (1 if (n % 25) * POW2_MOD25[(52 - e) % 20] % 25 >= 13 else 0)

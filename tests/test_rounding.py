@@ -14,11 +14,8 @@ def test_named_ties(spark):
 
 
 def test_grid_matches_python(spark):
-    grid = (
-        spark.range(1, 301)
-        .withColumnRenamed("id", "t")
-        .crossJoin(spark.range(0, 901).withColumnRenamed("id", "p"))
-        .where("p <= 3 * t")
+    grid = spark.range(1, 301).select(
+        F.col("id").alias("t"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("id") * 3)).alias("p")
     )
     rows = grid.select("p", "t", rate_hundredths("p", "t").alias("h")).collect()
     assert len(rows) > 100_000
@@ -26,6 +23,16 @@ def test_grid_matches_python(spark):
     assert not bad
 
 
+def test_exact_ties_far_above_one(spark):
+    # t = 200 v and p = v (2k + 1) make every pair an exact tie at k hundredths.
+    ties = spark.range(0, 40_000, 3).select(
+        F.col("id").alias("k"), F.explode(F.array(*[F.lit(v) for v in (1, 7, 1000, 98765)])).alias("v")
+    ).select((F.col("v") * (F.col("k") * 2 + 1)).alias("p"), (F.col("v") * 200).alias("t"))
+    rows = ties.select("p", "t", rate_hundredths("p", "t").alias("h")).collect()
+    bad = [(r.p, r.t) for r in rows if r.h != round(round(r.p / r.t, 2) * 100)]
+    assert not bad
+
+
 def test_python_mirror_matches_round():
     for t in range(1, 400):
         for p in range(0, 2 * t + 1):
