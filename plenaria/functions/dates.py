@@ -50,6 +50,24 @@ def ballot_order(
     )
 
 
+def latest_of(value: Column, order: Column | None = None) -> Column:
+    """The value at the latest ballot, as ``max_by`` over the ballot order.
+
+    Two ballots of one member in one roll call share their order key; the
+    value itself is the last key, so among such rows the pick is the same
+    on every run and every partitioning, and a struct value is never mixed
+    across rows.
+    """
+    order = ballot_order() if order is None else order
+    return F.max_by(value, F.struct(order.alias("o"), value.alias("v")))
+
+
+def earliest_of(value: Column, order: Column | None = None) -> Column:
+    """The value at the earliest ballot; ties broken by the value as in :func:`latest_of`."""
+    order = ballot_order() if order is None else order
+    return F.min_by(value, F.struct(order.alias("o"), value.alias("v")))
+
+
 def month_index(date_col: Column) -> Column:
     """Months since year 0: ``year * 12 + month - 1``."""
     return F.year(date_col) * 12 + F.month(date_col) - 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.functions.dates import ballot_order
+from plenaria.functions.dates import ballot_order, earliest_of, latest_of
 from plenaria.functions.rounding import complement_rate, rate
 
 
@@ -48,9 +48,7 @@ def latest_member_attributes(votes: DataFrame, keys: tuple[str, ...] = ("term",
     The three attributes come from one row (a single ``max_by`` over a
     struct), ordered by day, time of day and roll-call id.
     """
-    latest = F.max_by(
-        F.struct("member_name", "party", "state"), ballot_order()
-    ).alias("_latest")
+    latest = latest_of(F.struct("member_name", "party", "state")).alias("_latest")
     return votes.groupBy(*keys).agg(latest).select(
         *keys, "_latest.member_name", "_latest.party", "_latest.state"
     )
@@ -64,7 +62,7 @@ def member_scorecard(votes: DataFrame) -> DataFrame:
     """
     per_member = votes.groupBy("term", "member_id").agg(
         *_vote_counts(),
-        F.max_by(F.struct("member_name", "party", "state"), ballot_order()).alias("_latest"),
+        latest_of(F.struct("member_name", "party", "state")).alias("_latest"),
     )
     scope = votes.groupBy("term").agg(F.count_distinct("roll_call_id").alias("scope_roll_calls"))
     return per_member.join(scope, "term").select(
@@ -92,7 +90,7 @@ def party_member_scorecard(votes: DataFrame) -> DataFrame:
     """
     per_member = votes.groupBy("term", "party", "member_id").agg(
         *_vote_counts(),
-        F.max_by(F.struct("member_name", "state"), ballot_order()).alias("_latest"),
+        latest_of(F.struct("member_name", "state")).alias("_latest"),
     )
     scope = votes.groupBy("term", "party").agg(
         F.count_distinct("roll_call_id").alias("scope_roll_calls")
@@ -134,7 +132,7 @@ def party_switchers(votes: DataFrame) -> DataFrame:
     holds one member-term, at most one row per roll call of the term.
     """
     w = Window.partitionBy("term", "member_id").orderBy(
-        "vote_date", "_minutes", "roll_call_id"
+        "vote_date", "_minutes", "roll_call_id", "party"
     )
     ordered = votes.select(
         "term",
@@ -155,8 +153,8 @@ def party_switchers(votes: DataFrame) -> DataFrame:
         ).alias("parties")
     )
     summary = ordered.groupBy("term", "member_id").agg(
-        F.min_by("party", "_order").alias("first_party"),
-        F.max_by("party", "_order").alias("last_party"),
+        earliest_of(F.col("party"), F.col("_order")).alias("first_party"),
+        latest_of(F.col("party"), F.col("_order")).alias("last_party"),
         F.count_if(
             F.col("_prev").isNotNull() & ~F.col("party").eqNullSafe(F.col("_prev"))
         ).alias("switches"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.functions.dates import ballot_order, end_of_day, month_index, start_of_day
+from plenaria.functions.dates import ballot_order, earliest_of, end_of_day, month_index, start_of_day
 from plenaria.functions.rounding import complement_rate, rate
 from plenaria.session import bounded_broadcast
 
@@ -233,7 +233,7 @@ def bin_opening_affiliation(binned: DataFrame) -> DataFrame:
     """Party and state of each member's first vote in each bin (not the most frequent)."""
     return (
         binned.groupBy("member_id", "term", "bin_index", "bin_start")
-        .agg(F.min_by(F.struct("party", "state"), ballot_order()).alias("_first"))
+        .agg(earliest_of(F.struct("party", "state")).alias("_first"))
         .select("member_id", "term", "bin_index", "bin_start", "_first.party", "_first.state")
     )
 
@@ -252,15 +252,14 @@ def member_series(votes: DataFrame, terms: DataFrame, months: int = 1, adjust: b
         binned,
         keys,
         [
-            F.min_by(F.struct("party", "state"), ballot_order()).alias("_first"),
-            F.max_by("member_name", ballot_order()).alias("_name"),
-            F.max(ballot_order()).alias("_name_order"),
+            earliest_of(F.struct("party", "state")).alias("_first"),
+            F.max(F.struct(ballot_order().alias("o"), F.col("member_name").alias("v"))).alias("_name"),
         ],
     ).withColumns({"party": F.col("_first.party"), "state": F.col("_first.state")}).drop("_first")
     calendar = term_calendar(terms, months)
     series = _rates(_widen(counts, calendar, keys))
     member_term = Window.partitionBy("member_id", "term")
-    series = series.withColumn("member_name", F.max_by("_name", "_name_order").over(member_term))
+    series = series.withColumn("member_name", F.max("_name").over(member_term).getField("v"))
     if adjust:
         series = forward_fill_gaps(
             trim_empty_edges(series, keys), keys, ["pro_pct", "anti_pct", "party"]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.functions.dates import ballot_order
+from plenaria.functions.dates import earliest_of, latest_of
 from plenaria.functions.rounding import js_whole_percent, rate, rate_hundredths
 from plenaria.session import bounded_broadcast
 
@@ -72,7 +72,7 @@ def member_directory(ballots: DataFrame) -> DataFrame:
     latest = (
         ballots.where(F.col("member_id").isNotNull() & (F.col("member_id") != ""))
         .groupBy("member_id")
-        .agg(F.max_by(F.struct("member_name", "party", "state"), ballot_order()).alias("_l"))
+        .agg(latest_of(F.struct("member_name", "party", "state")).alias("_l"))
     )
     return latest.select(
         F.col("member_id").alias("id"),
@@ -91,7 +91,7 @@ def entity_lookup(ballots: DataFrame) -> DataFrame:
     members = (
         ballots.where(F.col("member_id").isNotNull() & (F.col("member_id") != ""))
         .groupBy("member_id")
-        .agg(F.max_by(F.struct("member_name", "party", "state"), ballot_order()).alias("_l"))
+        .agg(latest_of(F.struct("member_name", "party", "state")).alias("_l"))
         .select(
             F.lit("member").alias("kind"),
             F.col("member_id").alias("id"),
@@ -104,7 +104,7 @@ def entity_lookup(ballots: DataFrame) -> DataFrame:
     parties = (
         ballots.where(F.col("party").isNotNull())
         .groupBy("party")
-        .agg(F.min_by(F.struct("party_description"), ballot_order()).alias("_e"))
+        .agg(earliest_of(F.struct("party_description")).alias("_e"))
         .select(
             F.lit("party").alias("kind"),
             F.col("party").alias("id"),

@@ -4,5 +4,5 @@ WITH r AS (
   FROM (SELECT DISTINCT * FROM ballots)
   WHERE term IS NOT NULL AND guidance IS DISTINCT FROM 'Liberado'
 )
-SELECT term, member_id, arg_max(member_name, o) AS member_name, arg_max(party, o) AS party, arg_max(state, o) AS state
+SELECT term, member_id, arg_max_null(member_name, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS member_name, arg_max_null(party, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS party, arg_max_null(state, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS state
 FROM r GROUP BY term, member_id

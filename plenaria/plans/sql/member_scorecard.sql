@@ -8,7 +8,7 @@ WITH r AS (
   SELECT term, count(DISTINCT roll_call_id) AS scope_roll_calls FROM r GROUP BY term
 ), m AS (
   SELECT term, member_id, count(*) AS tv, count_if(is_pro) AS pv, count(DISTINCT roll_call_id) AS rc,
-         arg_max(member_name, o) AS member_name, arg_max(party, o) AS party, arg_max(state, o) AS state
+         arg_max_null(member_name, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS member_name, arg_max_null(party, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS party, arg_max_null(state, (o, (member_name IS NOT NULL, coalesce(member_name, '')), (party IS NOT NULL, coalesce(party, '')), (state IS NOT NULL, coalesce(state, '')))) AS state
   FROM r GROUP BY term, member_id
 )
 SELECT m.term, member_id, member_name, party, state,

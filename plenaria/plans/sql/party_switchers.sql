@@ -4,13 +4,13 @@ WITH r AS (
   FROM (SELECT DISTINCT * FROM ballots)
   WHERE term IS NOT NULL AND guidance IS DISTINCT FROM 'Liberado'
 ), l AS (
-  SELECT *, lag(party) OVER (PARTITION BY term, member_id ORDER BY o) AS prev FROM r
+  SELECT *, lag(party) OVER (PARTITION BY term, member_id ORDER BY o, party NULLS FIRST) AS prev FROM r
 ), f AS (
   SELECT term, member_id, party, min(o) AS fo FROM r GROUP BY term, member_id, party
 ), lists AS (
-  SELECT term, member_id, list(party ORDER BY fo) AS parties FROM f GROUP BY term, member_id
+  SELECT term, member_id, list(party ORDER BY fo, party NULLS FIRST) AS parties FROM f GROUP BY term, member_id
 ), s AS (
-  SELECT term, member_id, arg_min(party, o) AS first_party, arg_max(party, o) AS last_party,
+  SELECT term, member_id, arg_min_null(party, (o, (party IS NOT NULL, coalesce(party, '')))) AS first_party, arg_max_null(party, (o, (party IS NOT NULL, coalesce(party, '')))) AS last_party,
          CAST(count_if(prev IS NOT NULL AND prev IS DISTINCT FROM party) AS BIGINT) AS switches,
          count(DISTINCT party) AS n
   FROM l GROUP BY term, member_id

@@ -151,3 +151,22 @@ def test_hot_member_matches_brute_force(spark):
         for r in member_scorecard(rated_votes(votes)).collect()
     }
     assert got == _brute_force(rows)
+
+
+def test_tied_ballots_pick_the_same_row_under_any_partitioning(spark):
+    # Made-up ballots: member 7 has two different rows in the last roll call,
+    # tied in (day, time, roll call); the larger (name, party, state) wins.
+    day = dt.date(2021, 3, 4)
+    rows = [
+        ("7", "Name A", "SP", "X", "d", "Sim", "Sim", day, "9:00", "T", "rc1", "PL", "1", "2021"),
+        ("7", "Name B", "RJ", "Y", "d", "Não", "Sim", day, "10:00", "T", "rc2", "PL", "1", "2021"),
+        ("7", "Name C", "MG", "Z", "d", "Sim", "Sim", day, "10:00", "T", "rc2", "PL", "1", "2021"),
+        ("7", "Name C", "AC", "Z", "d", "Sim", "Sim", day, "10:00", "T", "rc2", "PL", "1", "2021"),
+    ]
+    votes = spark.createDataFrame(rows * 3, VOTE_SCHEMA)
+    picks = set()
+    for parts in (1, 2, 5, 11):
+        shuffled = votes.repartition(parts).orderBy(F.rand(parts))
+        card = member_scorecard(rated_votes(shuffled)).collect()
+        picks.add(tuple((r.member_name, r.party, r.state) for r in card))
+    assert picks == {(("Name C", "Z", "MG"),)}
