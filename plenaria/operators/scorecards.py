@@ -128,13 +128,11 @@ def party_switchers(votes: DataFrame) -> DataFrame:
     """Member-terms whose votes carry more than one party.
 
     ``parties`` lists the distinct parties ordered by each one's first vote;
-    ``switches`` counts party changes between consecutive votes.  The window
-    holds one member-term, at most one row per roll call of the term.
+    ``switches`` counts party changes between consecutive votes.  Switchers
+    are found first with an aggregate, so only their votes are ordered; the
+    window holds one member-term, at most one row per roll call of the term.
     """
-    w = Window.partitionBy("term", "member_id").orderBy(
-        "vote_date", "_minutes", "roll_call_id", "party"
-    )
-    ordered = votes.select(
+    keyed = votes.select(
         "term",
         "member_id",
         "party",
@@ -142,7 +140,19 @@ def party_switchers(votes: DataFrame) -> DataFrame:
         "roll_call_id",
         ballot_order().alias("_order"),
         ballot_order().getField("m").alias("_minutes"),
-    ).withColumn("_prev", F.lag("party").over(w))
+    )
+    switchers = (
+        keyed.groupBy("term", "member_id")
+        .agg(F.count_distinct("party").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("term", "member_id")
+    )
+    w = Window.partitionBy("term", "member_id").orderBy(
+        "vote_date", "_minutes", "roll_call_id", "party"
+    )
+    ordered = keyed.join(switchers, ["term", "member_id"], "left_semi").withColumn(
+        "_prev", F.lag("party").over(w)
+    )
     first_seen = ordered.groupBy("term", "member_id", "party").agg(
         F.min("_order").alias("_first")
     )
@@ -158,10 +168,7 @@ def party_switchers(votes: DataFrame) -> DataFrame:
         F.count_if(
             F.col("_prev").isNotNull() & ~F.col("party").eqNullSafe(F.col("_prev"))
         ).alias("switches"),
-        F.count_distinct("party").alias("_n"),
     )
-    return (
-        summary.where(F.col("_n") > 1)
-        .join(party_list, ["term", "member_id"])
-        .select("term", "member_id", "parties", "first_party", "last_party", "switches")
+    return summary.join(party_list, ["term", "member_id"]).select(
+        "term", "member_id", "parties", "first_party", "last_party", "switches"
     )
