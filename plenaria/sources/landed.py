@@ -82,11 +82,15 @@ def tag_manual_ballots(manual: DataFrame, keep_all: bool = False) -> DataFrame:
 
 
 def read_manual_sessions(spark: SparkSession, path: str, keep_all: bool = False) -> DataFrame:
-    """Every headerless session CSV under ``path`` in one read, tagged by file stem."""
+    """Every headerless session CSV under ``path`` in one read, tagged by file stem.
+
+    Fields follow RFC 4180: a quote inside a quoted field is doubled.
+    """
     raw = (
         spark.read.schema(MANUAL_CSV_SCHEMA)
         .option("header", "false")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -26,7 +26,7 @@ def stored(spark):
         vote("1", "a", dt.date(2020, 3, 1)),
         vote("1", "a", dt.date(2020, 3, 1)),
         vote("2", "a", dt.date(2020, 3, 1), description=" "),
-        vote("007", "b", dt.date(2020, 3, 2), guidance="", term=None),
+        vote("007", "b", dt.date(2020, 3, 2), guidance="", term=None, description='Partido "Q", novo'),
     ]
     return spark.createDataFrame(rows, VOTE_SCHEMA)
 
