@@ -8,17 +8,18 @@ once.  The result equals encoding the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-MOST_KEPT_PIECES = 200_000
+MOST_KEPT_PIECES = 250_000
 LONGEST_KEPT_PIECE = 64
 
 # A space before white space or the end: there the byte-level split looks ahead.
 _LOOKS_AHEAD = re.compile(r" (?:\s|\Z)")
+# Stands between pieces that are encoded together where spaces leave no trace.
+_BETWEEN = "\x01"
 
 
 class Encoder:
@@ -27,39 +28,62 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._spaces_matter = len(self._tokenizer.encode("a b", add_special_tokens=False).ids) != len(
-            self._tokenizer.encode("a  b", add_special_tokens=False).ids
-        )
+        self._spaces_matter = self._ids(["a b"])[0].size != self._ids(["a  b"])[0].size
+        # With spaces, every piece but a text's first starts with the only token that begins with a space.
+        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self._opens = np.zeros(size, bool)
+        if self._spaces_matter:
+            space = self._tokenizer.id_to_token(int(self._ids([" "])[0][0]))
+            self._opens[[n for token, n in self._tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        else:
+            self._opens[self._ids([_BETWEEN])[0]] = True
+        # Pieces in use, and those in use before the last change of generation.
         self._kept: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode pieces in one go and tell them apart by the tokens that open them."""
+        if self._spaces_matter:
+            plain = [piece for piece in pieces if not piece.startswith(" ")]
+            joined = [piece for piece in pieces if piece.startswith(" ")]
+            text = "".join(joined)
+        else:
+            plain = [piece for piece in pieces if _BETWEEN in piece]
+            joined = [piece for piece in pieces if _BETWEEN not in piece]
+            text = "".join(f"{_BETWEEN} {piece} " for piece in joined)
+        found = {piece: ids.tobytes() for piece, ids in zip(plain, self._ids(plain))}
+        ids = self._ids([text])[0]
+        bounds = np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4
+        data, skip = ids.tobytes(), 0 if self._spaces_matter else 4
+        found.update((p, data[a + skip : b]) for p, a, b in zip(joined, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four per id."""
         cut: list[list[str] | None] = []
         whole: list[str] = []
-        fresh: set[str] = set()
         for text in texts:
             if self._spaces_matter and _LOOKS_AHEAD.search(text):
                 cut.append(None)
                 whole.append(text)
                 continue
             first, *rest = text.split(" ")
-            pieces = [first, *(" " + piece for piece in rest)] if self._spaces_matter else [first, *rest]
-            cut.append(pieces)
-            fresh.update(pieces)
-        fresh.difference_update(self._kept)
-        if len(self._kept) + len(fresh) > MOST_KEPT_PIECES:
-            self._kept.clear()
-            fresh = {piece for pieces in cut if pieces is not None for piece in pieces}
-        listed = list(fresh)
+            cut.append([first, *(" " + piece for piece in rest)] if self._spaces_matter else [first, *rest])
+        used = {piece for pieces in cut if pieces is not None for piece in pieces}
+        if len(self._kept) + len(used) > MOST_KEPT_PIECES:
+            self._kept, self._older = {}, self._kept
         known = self._kept
-        known.update(zip(listed, self._encode(listed)))
-        others = iter(list(self._encode(whole)))
-        out = [next(others) if p is None else b"".join(map(known.__getitem__, p)) for p in cut]
-        for piece in listed:
+        used.difference_update(known)
+        again = used & self._older.keys()
+        known.update((piece, self._older[piece]) for piece in again)
+        fresh = list(used - again)
+        known.update(self._encode_pieces(fresh))
+        others = iter(self._ids(whole))
+        out = [next(others).tobytes() if p is None else b"".join(map(known.__getitem__, p)) for p in cut]
+        for piece in fresh:
             if len(piece) > LONGEST_KEPT_PIECE:
                 del known[piece]
         return out
