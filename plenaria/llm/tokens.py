@@ -20,6 +20,8 @@ LONGEST_KEPT_PIECE = 64
 _LOOKS_AHEAD = re.compile(r" (?:\s|\Z)")
 # Stands between pieces that are encoded together where spaces leave no trace.
 _BETWEEN = "\x01"
+# Marks a text's first piece, the only one without a space before it.
+_FIRST = "\x02"
 
 
 class Encoder:
@@ -47,14 +49,14 @@ class Encoder:
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode pieces in one go and tell them apart by the tokens that open them."""
         if self._spaces_matter:
-            plain = [piece for piece in pieces if not piece.startswith(" ")]
-            joined = [piece for piece in pieces if piece.startswith(" ")]
-            text = "".join(joined)
+            plain = [piece for piece in pieces if piece.startswith(_FIRST)]
+            joined = [piece for piece in pieces if not piece.startswith(_FIRST)]
+            text = "".join(" " + piece for piece in joined)
         else:
             plain = [piece for piece in pieces if _BETWEEN in piece]
             joined = [piece for piece in pieces if _BETWEEN not in piece]
             text = "".join(f"{_BETWEEN} {piece} " for piece in joined)
-        found = {piece: ids.tobytes() for piece, ids in zip(plain, self._ids(plain))}
+        found = {piece: ids.tobytes() for piece, ids in zip(plain, self._ids([piece.removeprefix(_FIRST) for piece in plain]))}
         ids = self._ids([text])[0]
         bounds = np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4
         data, skip = ids.tobytes(), 0 if self._spaces_matter else 4
@@ -63,16 +65,18 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four per id."""
-        cut: list[list[str] | None] = []
-        whole: list[str] = []
-        for text in texts:
-            if self._spaces_matter and _LOOKS_AHEAD.search(text):
-                cut.append(None)
-                whole.append(text)
+        cut: list[list[str]] = []
+        whole: dict[int, str] = {}
+        for row, text in enumerate(texts):
+            if self._spaces_matter and (_LOOKS_AHEAD.search(text) or _FIRST in text):
+                whole[row] = text
+                cut.append([])
                 continue
-            first, *rest = text.split(" ")
-            cut.append([first, *(" " + piece for piece in rest)] if self._spaces_matter else [first, *rest])
-        used = {piece for pieces in cut if pieces is not None for piece in pieces}
+            pieces = text.split(" ")
+            if self._spaces_matter:
+                pieces[0] = _FIRST + pieces[0]
+            cut.append(pieces)
+        used = set().union(*cut)
         if len(self._kept) + len(used) > MOST_KEPT_PIECES:
             self._kept, self._older = {}, self._kept
         known = self._kept
@@ -81,8 +85,9 @@ class Encoder:
         known.update((piece, self._older[piece]) for piece in again)
         fresh = list(used - again)
         known.update(self._encode_pieces(fresh))
-        others = iter(self._ids(whole))
-        out = [next(others).tobytes() if p is None else b"".join(map(known.__getitem__, p)) for p in cut]
+        out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        for row, ids in zip(whole, self._ids(list(whole.values()))):
+            out[row] = ids.tobytes()
         for piece in fresh:
             if len(piece) > LONGEST_KEPT_PIECE:
                 del known[piece]
