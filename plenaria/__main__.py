@@ -37,7 +37,7 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
         landed.tag_manual_ballots(read_table(spark, args.tables, "manual_ballots")),
         read_table(spark, args.tables, "manual_sessions"),
         read_table(spark, args.tables, "id_overrides"),
-        read_table(spark, args.tables, "ballots"),
+        None if args.first else read_table(spark, args.tables, "ballots"),
         _dims(spark, args.tables),
         output=args.output,
     )
@@ -61,7 +61,7 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         "listing_year", "codProposicao AS bill_id", "dataVotacao AS vote_date_text"
     )
     new = refresh.incremental_rows(
-        stored,
+        refresh.refreshed_votes(stored, reports.increments_folder(args.output)),
         listings,
         read_table(spark, args.tables, "bill_details"),
         read_table(spark, args.tables, "roll_call_docs"),
@@ -80,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     p_load = sub.add_parser("load", help="full load of documents and manual sessions into a vote table")
     p_load.add_argument("--tables", required=True)
     p_load.add_argument("--output", required=True)
+    p_load.add_argument("--first", action="store_true", help="no vote table is stored yet; match names against the documents")
     p_load.add_argument("--start-year", type=int, required=True)
     p_load.add_argument("--end-year", type=int, default=dt.date.today().year)
     p_rep = sub.add_parser("reports", help="build and export every report of a vote table")

@@ -52,14 +52,13 @@ def term_days(terms: DataFrame) -> DataFrame:
 
 def check_terms(terms: DataFrame) -> None:
     """Raise ``ValueError`` when two terms share a day or a term ends before it starts."""
-    bad = terms.where(F.col("end_date") < F.col("start_date")).select("term").limit(5).collect()
+    bad = terms.where(F.col("end_date") < F.col("start_date")).select("term").orderBy("term").collect()
     if bad:
         raise ValueError(f"terms ending before they start: {[r.term for r in bad]}")
-    overlap = (
-        term_days(terms).groupBy("_day").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).collect()
-    )
+    shared = term_days(terms).groupBy("_day").agg(F.array_sort(F.collect_list("_term")).alias("terms"))
+    overlap = shared.where(F.size("terms") > 1).groupBy("terms").agg(F.min("_day").alias("first")).orderBy("first").collect()
     if overlap:
-        raise ValueError(f"terms overlap on {overlap[0]['_day']}")
+        raise ValueError("terms overlap: " + "; ".join(f"{' / '.join(r.terms)} from {r.first}" for r in overlap))
 
 
 def assign_term(df: DataFrame, terms: DataFrame, date_column: str = "vote_date") -> DataFrame:

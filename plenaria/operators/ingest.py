@@ -17,9 +17,8 @@ from plenaria.session import bounded_broadcast
 # Bench code of the government leader in the guidance block.
 GOVERNMENT_BENCH = "GOV."
 FREE_VOTE = "Liberado"
-# Listed bills per year are broadcast to the document side up to this many
-# rows; beyond it the join shuffles (and adaptive execution splits hot keys).
-LISTED_BILLS_BROADCAST_ROWS = 2_000_000
+# Copies of each listed bill, so that the roll calls of a hot bill spread over as many tasks.
+BILL_SALTS = 16
 
 
 def distinct_bills(listings: DataFrame) -> DataFrame:
@@ -140,19 +139,20 @@ def roll_calls_in_listing_year(
 
     A bill listed in two years keeps each roll call once.  The listing side
     (bills per year) is joined to the exploded roll calls on bill key and
-    year; it is broadcast when its row count is within bound, so the roll
-    calls of a hot bill are never shuffled onto one key.
+    year; it is broadcast when its row count is within bound.  Above the bound
+    the roll calls are shuffled, and a salt from their id keeps those of a hot
+    bill from meeting on one key.
     """
-    keyed = bounded_broadcast(
-        distinct_bills(listings).join(bill_keys(details), "bill_id"), LISTED_BILLS_BROADCAST_ROWS
-    )
+    salts = F.explode(F.sequence(F.lit(0), F.lit(BILL_SALTS - 1)))
+    keyed = bounded_broadcast(distinct_bills(listings).join(bill_keys(details), "bill_id").withColumn("_salt", salts))
     rc = explode_roll_calls(documents, strict_dates=strict_dates)
     return rc.join(
         keyed,
         (rc.bill_type == keyed.bill_type)
         & (rc.bill_number == keyed.bill_number)
         & (rc.bill_year == keyed.bill_year)
-        & (F.year(rc.vote_date) == keyed.listing_year),
+        & (F.year(rc.vote_date) == keyed.listing_year)
+        & (F.pmod(F.xxhash64(rc.roll_call_id), F.lit(BILL_SALTS)) == keyed["_salt"]),
     ).select(
         keyed.listing_year,
         keyed.bill_id,

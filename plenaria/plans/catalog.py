@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.functions.dates import parse_day_first
 from plenaria.functions.text import ustrip
-from plenaria.operators import backfill, cleaning, dimensions, ingest, scorecards, series, summaries
+from plenaria.operators import backfill, cleaning, dimensions, ingest, rollcalls, scorecards, series, summaries
 from plenaria.plans import load, refresh, reports
 from plenaria.session import fresh_dir, read_table, table_path
 from plenaria.sources import landed, votetable
@@ -27,6 +28,9 @@ from plenaria.streaming.ingest import stream_votes
 FIRST_LISTING_YEAR = 2019
 LAST_LISTING_YEAR = 2023
 REFRESH_AS_OF = dt.date(2023, 3, 31)
+# First year with listings of any source, and the days of a run of scheduled refreshes.
+FIRST_INSTALL_YEAR = 2003
+REFRESH_DAYS = (dt.date(2021, 12, 31), dt.date(2022, 6, 30), dt.date(2022, 12, 31), dt.date(2023, 3, 31))
 # Example scope of the scope filter: one term, every party.
 EXAMPLE_SCOPE_TERM = "Duna I"
 
@@ -265,8 +269,10 @@ def entity_term_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly bins of every term."""
-    return series.term_calendar(_t(spark, base, "gov_terms"), 1).select("term", "bin_start", "bin_end")
+    """Bins of 1, 3 and 12 months of every term."""
+    terms = _t(spark, base, "gov_terms")
+    calendars = [series.term_calendar(terms, months).withColumn("months", F.lit(months)) for months in (1, 3, 12)]
+    return reduce(DataFrame.unionByName, calendars).select("months", "term", "bin_start", "bin_end")
 
 
 def assign_bins(spark: SparkSession, base: str) -> DataFrame:
@@ -445,21 +451,67 @@ def select_new_roll_calls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_refresh_vote_table(spark: SparkSession, base: str) -> DataFrame:
-    """Stored table plus the roll calls after its latest day, written to a new table."""
-    stored = _t(spark, base, "ballots")
+    """Stored table plus the roll calls after its latest day; only those are written."""
+    increments = fresh_dir(spark, "increments")
+    _refresh(spark, base, _docs(spark, base), increments, REFRESH_AS_OF)
+    return refresh.refreshed_votes(_t(spark, base, "ballots"), increments).drop("run_date")
+
+
+def _refresh(spark: SparkSession, base: str, documents: DataFrame, increments: str, as_of: dt.date) -> None:
+    """One scheduled refresh on the table as the last one left it."""
     new = refresh.incremental_rows(
-        stored,
+        refresh.refreshed_votes(_t(spark, base, "ballots"), increments),
         _all_listings(spark, base),
         _details(spark, base),
+        documents,
+        _dims(spark, base),
+        end_year=as_of.year,
+    )
+    refresh.append_increment(new, increments, as_of)
+
+
+def successive_refreshes(spark: SparkSession, base: str) -> DataFrame:
+    """Four scheduled refreshes in a row, each on what the last one stored and the documents landed by then."""
+    increments, documents = fresh_dir(spark, "increments"), _docs(spark, base)
+    for day in REFRESH_DAYS:
+        landed_by_then = documents.where(F.to_date("fetched_at") <= F.lit(day))
+        _refresh(spark, base, landed_by_then, increments, day)
+    return refresh.refreshed_votes(_t(spark, base, "ballots"), increments)
+
+
+def refresh_window_empty_table(spark: SparkSession, base: str) -> DataFrame:
+    """Listing years a refresh scans when no vote is stored yet."""
+    return refresh.first_refresh_window(_all_listings(spark, base), REFRESH_AS_OF)
+
+
+def first_install(spark: SparkSession, base: str) -> DataFrame:
+    """Set up the vote table without a stored one: manual names match the documents just loaded."""
+    out = fresh_dir(spark, "first-install")
+    manual = landed.tag_manual_ballots(_t(spark, base, "install_ballots"))
+    load.full_load(
+        _listings(spark, base, FIRST_INSTALL_YEAR, LAST_LISTING_YEAR),
+        _details(spark, base),
         _docs(spark, base),
+        manual.withColumn("member_name", ustrip("member_name")),
+        _t(spark, base, "install_sessions"),
+        _t(spark, base, "install_overrides"),
+        None,
         _dims(spark, base),
-        end_year=LAST_LISTING_YEAR,
+        output=out,
     )
-    out = fresh_dir(spark, "refreshed-table")
-    votetable.write_vote_table(refresh.incremental_append(stored, new), out)
     return votetable.read_vote_table(spark, out)
 
 
+def roll_call_results(spark: SparkSession, base: str) -> DataFrame:
+    """How the chamber decided each roll call and by how much the government's side won."""
+    return rollcalls.roll_call_results(_t(spark, base, "ballots"))
+
+
+def party_line_loyalty(spark: SparkSession, base: str) -> DataFrame:
+    """How often each member votes as most of their own party, per term."""
+    return rollcalls.party_line_loyalty(_t(spark, base, "ballots"))
+
+
 def stream_vote_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the landed documents table into a copy of the stored vote table.
 
@@ -497,21 +549,19 @@ def write_read_vote_table(spark: SparkSession, base: str) -> DataFrame:
     return votetable.read_vote_table(spark, csv_dir, "csv")
 
 
-def _manifest(reports_by_name: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in reports_by_name.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def build_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Every report family at 1, 3 and 12 months; returns rows per family."""
+    """Write every report family at 1, 3 and 12 months; returns the rows written per family."""
     built = reports.build_reports(
         spark, _t(spark, base, "ballots"), _t(spark, base, "gov_terms"), months=(1, 3, 12),
         work=fresh_dir(spark, "rated-votes"),
     )
-    return _manifest(built)
+    folder = fresh_dir(spark, "reports")
+    reports.write_reports(built, folder)
+    counts = [
+        spark.read.parquet(os.path.join(folder, name)).agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name in built
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def export_report_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -535,10 +585,8 @@ def export_json_documents(spark: SparkSession, base: str) -> DataFrame:
     folder = fresh_dir(spark, "json-export")
     reports.export_json_reports(built, folder)
     docs = spark.read.text(os.path.join(folder, "*"))
-    return docs.select(
-        F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1).alias("document"),
-        F.length("value").alias("chars"),
-    )
+    name = F.regexp_extract("_metadata.file_path", r"/([^/]+)/[^/]+$", 1).alias("document")
+    return docs.groupBy(name).agg(F.sum(F.length("value")).alias("chars"))
 
 
 def refresh_reports(spark: SparkSession, base: str) -> DataFrame:

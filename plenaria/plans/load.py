@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from plenaria.operators.backfill import append_manual_sessions, backfill_rows
 from plenaria.operators.cleaning import drop_non_votes, drop_unidentified
-from plenaria.operators.dimensions import assign_term, canonicalize_party, describe_party
+from plenaria.operators.dimensions import assign_term, canonicalize_party, check_terms, describe_party
 from plenaria.operators.ingest import explode_ballots, link_bill_documents, roll_calls_in_listing_year
 from plenaria.schemas import VOTE_COLUMNS
-from plenaria.sources.votetable import write_vote_table
+from plenaria.session import fresh_dir
+from plenaria.sources.votetable import read_vote_table, write_vote_table
 
 
 @dataclass
@@ -34,7 +35,8 @@ def document_ballots(
     listings: DataFrame, details: DataFrame, documents: DataFrame, dims: Dimensions
 ) -> DataFrame:
     """Ballots of the listed bills' roll calls, normalised but not yet cleaned."""
-    rc = roll_calls_in_listing_year(listings, details, documents)
+    # One landed document may hold a large share of all roll calls.
+    rc = roll_calls_in_listing_year(listings, details, documents).repartition("roll_call_id")
     ballots = explode_ballots(rc).withColumnRenamed("party_raw", "party")
     ballots = canonicalize_party(ballots, dims.aliases)
     ballots = describe_party(ballots, dims.descriptions)
@@ -68,19 +70,26 @@ def full_load(
     manual_tagged: DataFrame,
     sessions: DataFrame,
     overrides: DataFrame,
-    name_source: DataFrame,
+    name_source: DataFrame | None,
     dims: Dimensions,
     output: str | None = None,
     keep_all: bool = False,
 ) -> LoadResult:
     """Documents plus manual sessions, optionally written partitioned by term.
 
-    Manual names resolve against ``name_source`` (the stored ballots, or the
-    document rows of a first install).  Unresolved names fail the job before
-    anything is written.  The skipped-bill report is written beside the
+    Manual names resolve against ``name_source`` (the stored ballots) or, on a
+    first install without stored ballots, against the document rows.
+    Overlapping terms and unresolved names fail the job before the table is
+    written.  The skipped-bill report is written beside the
     table as ``_skipped_bills``.
     """
+    check_terms(dims.terms)
     docs = build_vote_table(listings, details, documents, dims, keep_all=keep_all)
+    if name_source is None:
+        folder = fresh_dir(listings.sparkSession, "document-votes")
+        write_vote_table(docs.votes, folder)
+        name_source = read_vote_table(listings.sparkSession, folder)
+        docs = LoadResult(votes=name_source, skipped_bills=docs.skipped_bills)
     manual = backfill_rows(
         manual_tagged, sessions, name_source, overrides, dims.aliases, dims.descriptions
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +13,14 @@ DIMENSION_BROADCAST_ROWS = 100_000
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables and checkpoints.
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 
-    A cluster names it in ``spark.checkpoint.dir``.  Only when that setting is
-    absent and Spark runs in local mode does this set a fresh local folder, so
-    single-machine runs and tests still work.
+    Executors may run anywhere, so a folder of one machine never stands in for it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="plenaria-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+    return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,8 @@ from tests.conftest import data_root
 # plain scans, so they are left out of the plan checks.
 WRITING_JOBS = {
     "full_load_vote_table",
+    "first_install",
+    "successive_refreshes",
     "incremental_refresh_vote_table",
     "stream_vote_ingest",
     "write_read_vote_table",

@@ -4,16 +4,19 @@ Rows are made up for the test.
 """
 
 import datetime as dt
+import json
 import os
 
 import pytest
 
 from plenaria.plans import reports
 from plenaria.plans.load import Dimensions
-from plenaria.plans.refresh import incremental_append, refresh_window
+from plenaria.plans.refresh import append_increment, incremental_append, refresh_window, refreshed_votes
 from plenaria.schemas import DOCUMENT_SCHEMA, VOTE_SCHEMA
+from plenaria.session import work_dir
+from plenaria.sources.exports import export_json_document
 from plenaria.sources.votetable import read_vote_table, write_vote_table
-from plenaria.streaming.ingest import stream_votes
+from plenaria.streaming.ingest import append_new_keys, remember_base, stream_votes
 
 
 def vote(mid, rc, day, vote="Sim", guidance="Sim", term="T", description="Party X"):
@@ -99,18 +102,55 @@ def test_failed_refresh_leaves_previous_run_readable(spark, stored, tmp_path, mo
         reports.refresh_reports(spark, stored, empty, terms, runs, as_of=dt.datetime(2021, 1, 2))
     done = [r.run for r in reports.stamped_runs(spark, runs).collect()]
     assert [os.path.basename(r) for r in done] == [os.path.basename(first)]
-    history = spark.read.text(os.path.join(first, "historicos")).first()[0]
+    history = "".join(row.value for row in spark.read.text(os.path.join(first, "historicos")).collect())
     assert '"historico"' in history
     assert spark.read.option("header", "true").csv(os.path.join(first, "governos")).count() > 0
 
 
-def test_json_document_and_large_report_fallback(spark, stored, tmp_path):
-    from plenaria.sources.exports import export_json_document
-
-    small = str(tmp_path / "doc")
-    export_json_document(stored.select("member_id", "roll_call_id"), small, order=["member_id", "roll_call_id"])
-    text = spark.read.text(small).collect()
-    assert len(text) == 1 and text[0][0].startswith("[") and text[0][0].count("member_id") == stored.count()
-    large = str(tmp_path / "lines")
-    export_json_document(stored.select("member_id"), large, max_rows=2)
-    assert spark.read.json(large).count() == stored.count()
+@pytest.mark.parametrize("rows", [0, 1, 3, 2500])
+def test_json_document_has_one_format_at_any_size(spark, tmp_path, rows):
+    report = spark.range(rows).selectExpr("concat('k\"', id) AS name", "id AS value").repartition(4)
+    for key, folder in ((None, "list"), ("name", "object")):
+        export_json_document(report, str(tmp_path / folder), key=key, order=["value"])
+        files = [name for name in os.listdir(tmp_path / folder) if name.startswith("part-")]
+        found = json.loads("".join((tmp_path / folder / name).read_text() for name in files))
+        expected = [{"name": f'k"{n}', "value": n} for n in range(rows)]
+        assert found == (expected if key is None else {row["name"]: row for row in expected})
+
+
+def test_stream_leaves_known_keys_alone_whatever_their_term(spark, tmp_path):
+    table = str(tmp_path / "table")
+    day = dt.date(2021, 3, 2)
+    write_vote_table(spark.createDataFrame([vote("1", "r", day, term=None), vote("2", "r", day, term="Old")], VOTE_SCHEMA), table)
+    base = remember_base(spark, table)
+    first = [vote("1", "r", day), vote("2", "r", day), vote("3", "r", day), vote("3", "r", day)]
+    append_new_keys(spark, spark.createDataFrame(first, VOTE_SCHEMA), table, base)
+    assert read_vote_table(spark, table).count() == 3
+    # Another version of a new ballot arrives later: both stay, and a replay adds nothing.
+    later = [vote("3", "r", day), vote("3", "r", day, vote="Não")]
+    for _ in range(2):
+        append_new_keys(spark, spark.createDataFrame(later, VOTE_SCHEMA), table, remember_base(spark, table))
+        assert read_vote_table(spark, table).count() == 4
+
+
+def test_increments_leave_stored_files_alone(spark, stored, tmp_path):
+    increments = str(tmp_path / "increments")
+    assert refreshed_votes(stored, increments).count() == stored.count()
+    append_increment(spark.createDataFrame([vote("8", "z", dt.date(2021, 1, 1))], VOTE_SCHEMA), increments, dt.date(2021, 2, 1))
+    before = {name: os.path.getsize(os.path.join(increments, name)) for name in os.listdir(increments) if name.startswith("part-")}
+    append_increment(spark.createDataFrame([vote("9", "y", dt.date(2021, 3, 1))], VOTE_SCHEMA), increments, dt.date(2021, 4, 1))
+    assert before.items() <= {name: os.path.getsize(os.path.join(increments, name)) for name in os.listdir(increments)}.items()
+    added = refreshed_votes(stored, increments).where("run_date is not null").orderBy("run_date").collect()
+    assert [(row.member_id, row.run_date) for row in added] == [("8", dt.date(2021, 2, 1)), ("9", dt.date(2021, 4, 1))]
+
+
+def test_jobs_that_write_need_a_shared_folder(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    session = spark.newSession()
+    assert work_dir(session) == folder
+
+    class Unset:
+        conf = type("Conf", (), {"get": staticmethod(lambda key, default: default)})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_dir(Unset)
