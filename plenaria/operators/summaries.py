@@ -123,21 +123,24 @@ def select_party_panels(party_scorecard: DataFrame, panels: DataFrame) -> DataFr
     return party_scorecard.join(featured, ["term", "party"], "left_semi")
 
 
-def _histogram(scorecard: DataFrame, keys: Sequence[str], groups: DataFrame) -> DataFrame:
+def _bin_counts(scorecard: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, a map from each occupied bin to its members; it has at most 101 entries."""
     counts = scorecard.groupBy(*keys, rate_hundredths("pro_votes", "total_votes").cast("int").alias("hundredths")).agg(
         F.count(F.lit(1)).alias("members")
     )
-    spine = groups.select(*keys).distinct().withColumn(
-        "hundredths", F.explode(F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1)))
-    )
-    return spine.join(counts, [*keys, "hundredths"], "left").select(
-        *keys, "hundredths", F.coalesce(F.col("members"), F.lit(0).cast("long")).alias("members")
-    )
+    return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("hundredths", "members"))).alias("_bins"))
+
+
+def _all_bins(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group and bin; bins that the map lacks hold no members."""
+    spread = groups.withColumn("hundredths", F.explode(F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1))))
+    members = F.coalesce(F.try_element_at("_bins", F.col("hundredths")), F.lit(0).cast("long"))
+    return spread.select(*keys, "hundredths", members.alias("members"))
 
 
 def support_histogram(scorecard: DataFrame) -> DataFrame:
     """Members of each term in 101 bins of rounded support; empty bins kept."""
-    return _histogram(scorecard, ["term"], scorecard)
+    return _all_bins(_bin_counts(scorecard, ["term"]), ["term"])
 
 
 def party_histograms(panel_scorecards: DataFrame, panels: DataFrame) -> DataFrame:
@@ -145,17 +148,18 @@ def party_histograms(panel_scorecards: DataFrame, panels: DataFrame) -> DataFram
 
     Featured parties without votes still get their 101 zero bins.
     """
-    return _histogram(panel_scorecards, ["term", "party"], panels)
+    keys = ["term", "party"]
+    return _all_bins(panels.select(*keys).distinct().join(_bin_counts(panel_scorecards, keys), keys, "left"), keys)
 
 
 def participation_weight(scorecard: DataFrame, view: Sequence[str] = ("term",)) -> DataFrame:
-    """A member's votes divided by the most votes of any member in the same view."""
-    w = Window.partitionBy(*view)
-    return scorecard.select(
-        *view,
-        "member_id",
-        "total_votes",
-        (F.col("total_votes") / F.max("total_votes").over(w)).alias("weight"),
+    """A member's votes divided by the most votes of any member in the same view.
+
+    The scorecard is read twice, so pass a stored one when it is costly to build.
+    """
+    busiest = scorecard.groupBy(*view).agg(F.max("total_votes").alias("_most"))
+    return scorecard.join(busiest, list(view)).select(
+        *view, "member_id", "total_votes", (F.col("total_votes") / F.col("_most")).alias("weight")
     )
 
 
@@ -218,4 +222,3 @@ def entity_term_totals(series: DataFrame, keys: Sequence[str] = ("party",)) -> D
         )
         .withColumn("pct", js_whole_percent("pro_votes", "total_votes"))
     )
-

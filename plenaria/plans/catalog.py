@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.dates import parse_day_first
 from plenaria.functions.text import ustrip
-from plenaria.operators import backfill, cleaning, dimensions, ingest, rollcalls, scorecards, series, summaries
+from plenaria.operators import audits, backfill, cleaning, dimensions, ingest, rollcalls, scorecards, series, summaries
 from plenaria.plans import load, refresh, reports
 from plenaria.session import fresh_dir, read_table, table_path
 from plenaria.sources import landed, votetable
@@ -244,7 +244,10 @@ def party_histograms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def participation_weight(spark: SparkSession, base: str) -> DataFrame:
-    return summaries.participation_weight(scorecards.member_scorecard(_rated(spark, base)))
+    """Votes of each member relative to the term's busiest; the scorecard is stored once and read twice."""
+    folder = fresh_dir(spark, "scorecard")
+    scorecards.member_scorecard(_rated(spark, base)).select("term", "member_id", "total_votes").write.parquet(folder)
+    return summaries.participation_weight(spark.read.parquet(folder))
 
 
 def histogram_stack_order(spark: SparkSession, base: str) -> DataFrame:
@@ -502,6 +505,24 @@ def first_install(spark: SparkSession, base: str) -> DataFrame:
     return votetable.read_vote_table(spark, out)
 
 
+def load_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Everything in terms, stored votes and manual sessions that would stop or distort a load."""
+    return audits.load_checks(
+        _t(spark, base, "gov_terms"),
+        _t(spark, base, "ballots"),
+        _manual(spark, base),
+        _t(spark, base, "manual_sessions"),
+        _t(spark, base, "id_overrides"),
+    )
+
+
+def reconcile_with_source(spark: SparkSession, base: str) -> DataFrame:
+    """Roll calls that a refresh lost or that the source corrected later."""
+    listings = _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR)
+    source = load.build_vote_table(listings, _details(spark, base), _docs(spark, base), _dims(spark, base)).votes
+    return audits.reconcile_with_source(_t(spark, base, "ballots"), source)
+
+
 def roll_call_results(spark: SparkSession, base: str) -> DataFrame:
     """How the chamber decided each roll call and by how much the government's side won."""
     return rollcalls.roll_call_results(_t(spark, base, "ballots"))

@@ -23,6 +23,7 @@ WRITING_JOBS = {
     "export_report_csv",
     "export_json_documents",
     "refresh_reports",
+    "participation_weight",
 }
 PLAN_JOBS = sorted(
     name
@@ -76,3 +77,11 @@ def test_dimensions_are_broadcast(spark, small_tables):
         plan = plan_text(job(spark, small_tables))
         assert "BroadcastHashJoin" in plan, job.__name__
         assert "SortMergeJoin" not in plan, job.__name__
+
+
+@pytest.mark.parametrize("name", ["support_histogram", "party_histograms"])
+def test_empty_bins_cost_no_further_scan(spark, small_tables, name):
+    plan = plan_text(getattr(catalog, name)(spark, small_tables))
+    scans = [line for line in plan.splitlines() if line.startswith("Location") and "ballots.parquet" in line]
+    # One scan counts votes, the other the roll calls that attendance is measured against.
+    assert 1 <= len(scans) <= 2

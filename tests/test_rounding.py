@@ -2,7 +2,20 @@
 
 from pyspark.sql import functions as F
 
-from plenaria.functions.rounding import js_whole_percent, python_round_hundredths, rate, rate_hundredths
+from plenaria.functions.rounding import js_whole_percent, rate, rate_hundredths
+
+
+def python_round_hundredths(p: int, t: int) -> int:
+    """Pure-Python mirror of :func:`rate_hundredths`, for tests and checks."""
+    k, r = divmod(100 * p, t)
+    if 2 * r != t:
+        return k + (1 if 2 * r > t else 0)
+    n = 2 * k + 1
+    if n % 25 == 0:
+        return k + (k % 2)
+    top_bit = n.bit_length() - 1
+    e = top_bit - 4 - (1 if 16 * n < 25 << top_bit else 0)
+    return k + (1 if (n % 25) * POW2_MOD25[(52 - e) % 20] % 25 >= 13 else 0)
 
 
 def test_named_ties(spark):
