@@ -2,11 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from plenaria.functions.rounding import js_whole_percent, rate, rate_hundredths
+from plenaria.functions.rounding import POW2_MOD25, js_whole_percent, rate, rate_hundredths
 
 
 def python_round_hundredths(p: int, t: int) -> int:
-    """Pure-Python mirror of :func:`rate_hundredths`, for tests and checks."""
+    """Pure-Python mirror of :func:`rate_hundredths`."""
     k, r = divmod(100 * p, t)
     if 2 * r != t:
         return k + (1 if 2 * r > t else 0)
