@@ -27,13 +27,14 @@ def _dims(spark: SparkSession, tables: str) -> load.Dimensions:
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    listings = landed.read_bill_listings(
-        spark, table_path(args.tables, "bill_listings"), args.start_year, args.end_year
-    )
+    def landed_path(name: str) -> str:
+        return os.path.join(args.xml, name) if args.xml else table_path(args.tables, name)
+
+    fmt = "xml" if args.xml else "parquet"
     load.full_load(
-        listings,
-        read_table(spark, args.tables, "bill_details"),
-        landed.read_roll_call_documents(spark, table_path(args.tables, "roll_call_docs")),
+        landed.read_bill_listings(spark, landed_path("bill_listings"), args.start_year, args.end_year, fmt),
+        landed.read_landed_details(spark, landed_path("bill_details"), fmt),
+        landed.read_roll_call_documents(spark, landed_path("roll_call_docs"), fmt),
         landed.tag_manual_ballots(read_table(spark, args.tables, "manual_ballots")),
         read_table(spark, args.tables, "manual_sessions"),
         read_table(spark, args.tables, "id_overrides"),
@@ -81,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     p_load.add_argument("--tables", required=True)
     p_load.add_argument("--output", required=True)
     p_load.add_argument("--first", action="store_true", help="no vote table is stored yet; match names against the documents")
+    p_load.add_argument("--xml", help="folder with the source's XML responses in bill_listings, bill_details and roll_call_docs")
     p_load.add_argument("--start-year", type=int, required=True)
     p_load.add_argument("--end-year", type=int, default=dt.date.today().year)
     p_rep = sub.add_parser("reports", help="build and export every report of a vote table")

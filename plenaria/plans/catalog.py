@@ -416,10 +416,8 @@ def filter_listing_year(spark: SparkSession, base: str) -> DataFrame:
 def build_vote_table_from_documents(spark: SparkSession, base: str) -> DataFrame:
     """Full load of the landed documents, written partitioned by term and read back."""
     listings = _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR)
-    result = load.build_vote_table(listings, _details(spark, base), _docs(spark, base), _dims(spark, base))
     out = fresh_dir(spark, "vote-table")
-    votetable.write_vote_table(result.votes, out)
-    result.skipped_bills.write.parquet(out + "_skipped_bills")
+    load.load_documents(listings, _details(spark, base), _docs(spark, base), _dims(spark, base), out)
     return votetable.read_vote_table(spark, out)
 
 

@@ -100,5 +100,19 @@ def full_load(
     return LoadResult(votes=votes, skipped_bills=docs.skipped_bills)
 
 
+def load_documents(
+    listings: DataFrame, details: DataFrame, documents: DataFrame, dims: Dimensions, output: str
+) -> LoadResult:
+    """Write the vote table of the landed documents alone, and the bills without one beside it.
+
+    Overlapping terms fail the job before anything is written.
+    """
+    check_terms(dims.terms)
+    built = build_vote_table(listings, details, documents, dims)
+    write_vote_table(built.votes, output)
+    built.skipped_bills.write.parquet(output.rstrip("/") + "_skipped_bills")
+    return built
+
+
 def listing_years(listings: DataFrame, start_year: int, end_year: int) -> DataFrame:
     return listings.where(F.col("listing_year").between(start_year, end_year))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plenaria.schemas import DETAILS_SCHEMA, DOCUMENT_SCHEMA, LISTING_SCHEMA, MANUAL_CSV_SCHEMA
 from plenaria.operators.ingest import bill_keys
@@ -22,17 +23,31 @@ def _read(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     raise ValueError(f"unsupported format: {fmt!r}")
 
 
+def _named_by_file(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """Landed XML responses whose ``key`` stands in the file's name only, percent-escaped."""
+    inside = StructType([f for f in schema if f.name != key])
+    stem = F.regexp_extract("_metadata.file_path", r"([^/]*)\.xml$", 1)
+    # A path is a URI: it escapes the percent signs of the name once more.
+    name = F.url_decode(F.replace(F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))), F.lit("+"), F.lit("%2B")))
+    return _read(spark, path, "xml", inside).withColumn(key, name.cast(schema[key].dataType))
+
+
 def read_bill_listings(
     spark: SparkSession, path: str, start_year: int, end_year: int, fmt: str = "parquet"
 ) -> DataFrame:
     """Yearly lists of floor votes for ``start_year``..``end_year`` inclusive.
 
     The year filter reaches the scan: it prunes ``listing_year=YYYY`` folders
-    of landed files and row groups of a single table.
+    of landed files and row groups of a single table.  Landed XML responses
+    are named ``YYYY.xml``; files of other years are not opened.
     """
     if start_year > end_year:
         raise ValueError(f"start_year {start_year} is after end_year {end_year}")
-    raw = _read(spark, path, fmt, LISTING_SCHEMA)
+    if fmt == "xml":
+        years = ",".join(str(year) for year in range(start_year, end_year + 1))
+        raw = _named_by_file(spark, f"{path}/{{{years}}}.xml", LISTING_SCHEMA, "listing_year")
+    else:
+        raw = _read(spark, path, fmt, LISTING_SCHEMA)
     return raw.where(F.col("listing_year").between(start_year, end_year)).select(
         F.col("listing_year").cast("int").alias("listing_year"),
         F.col("codProposicao").alias("bill_id"),
@@ -40,9 +55,20 @@ def read_bill_listings(
     )
 
 
+def read_landed_details(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Bill details as landed, with the id each response was asked for.
+
+    An XML response does not repeat that id; its file is named by it
+    (``<bill id>.xml``).
+    """
+    if fmt == "xml":
+        return _named_by_file(spark, path, DETAILS_SCHEMA, "bill_id")
+    return _read(spark, path, fmt, DETAILS_SCHEMA)
+
+
 def read_bill_details(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Bill id to its stripped type, number and year."""
-    return bill_keys(_read(spark, path, fmt, DETAILS_SCHEMA))
+    return bill_keys(read_landed_details(spark, path, fmt))
 
 
 def read_roll_call_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
