@@ -6,8 +6,9 @@ memory follows the slice and the longest single text, never a partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.session import fresh_dir
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -64,6 +65,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
+def kept(build: Callable[..., Any], *given: Any) -> Any:
+    """Build a large helper once per worker process.
+
+    Workers outlive their tasks.  Only the latest helper is kept, so that the
+    tables of one step do not fill memory during the next.
+    """
+    return build(*given)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE, np.uint64), np.full(size, _BASE_INVERSE, np.uint64)
     up[0] = down[0] = 1
@@ -79,8 +89,8 @@ class ByteHash:
     """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data) + 1).bit_length())
-        up, self._down = _powers(size)
+        size = 1 << max(20, int(len(data) + 1).bit_length())
+        up, self._down = kept(_powers, size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self._sums[1:])
 

@@ -8,11 +8,12 @@ once.  The result equals encoding the whole text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from plenaria.llm.batches import kept
+
 MOST_KEPT_PIECES = 250_000
 LONGEST_KEPT_PIECE = 64
 
@@ -94,10 +95,9 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> Encoder:
-    """One encoder per worker process and vocabulary."""
-    return Encoder(vocabulary)
+    """The worker process's encoder, with the pieces that it has met in earlier tasks."""
+    return kept(Encoder, vocabulary)
 
 
 def read_vocabulary(path: str) -> str:
