@@ -27,8 +27,8 @@ LEVELS = 8
 FIRST_DEPTH = 5
 # A region this wide asks for one more equal level, and again at the next width.
 CROWDS = (64, 1024)
-BLOCK_TEXTS = 1000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_TEXTS = 500
+BLOCK_SHINGLES = 500_000
 PIVOTS = 32
 # Each tree draws six values of its own and continues with those of the next tree.
 OWN_LEVELS = 6
@@ -167,7 +167,7 @@ def linked_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndar
     rows, column = owners[shared], renumbered[column[shared]]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    common, wide = np.zeros((n, n), np.float32), 4096
+    common, wide = np.zeros((n, n), np.float32), 1024
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
         a, b = np.searchsorted(column, [first, first + wide])
         members = np.zeros((n, wide), np.float32)
