@@ -31,11 +31,15 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ARTICLES = ("article", "main")
 # Words in class, id and role that name page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+    r"(?:^|(?<=[\s_-]))(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|"
-    r"replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|topbar|widget)(?:$|[\s_-])",
+    r"replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|topbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Names such as has-sidebar tell how a wrapper is laid out, not what it is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+# Furniture that can hold more text than the article beside it.
+WORDY = re.compile(r"comment|consent|cookie|disqus|gdpr|newsletter|repl|respond|subscribe|signup|ad|promo|sponsor", re.IGNORECASE)
 # White space and control characters that browsers collapse, and the no-break space.
 _SPACES = re.compile(r"\s+")
 LEAST_PARAGRAPH = 25
@@ -47,6 +51,7 @@ class Element:
     tag: str
     parent: Element | None
     skipped: bool = False
+    names: frozenset[str] = frozenset()
     score: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -104,12 +109,13 @@ class PageTree(HTMLParser):
                 self._close("head")
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        furniture = tag in SKIPPED or hidden or (tag not in ("html", "body", *ARTICLES) and bool(FURNITURE.search(named)))
+        furniture = tag in SKIPPED or hidden
         if tag == "article" and re.search(r"comment|repl(?:y|ies)", named, re.IGNORECASE):
             furniture = True
         if tag == "header" and not self._inside("article", ()):
             furniture = True
-        self.at = Element(tag, self.at, self.at.skipped or furniture)
+        names = () if tag in ("html", "body", *ARTICLES) else FURNITURE.findall(LAYOUT.sub("", named))
+        self.at = Element(tag, self.at, self.at.skipped or furniture, frozenset(name.lower() for name in names))
         if tag in BLOCKS or tag in SKIPPED:
             self.links = 0
             self.blocks.append(Block(self.at))
@@ -137,10 +143,12 @@ def main_text(html: str) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    blocks = [(block, _SPACES.sub(" ", "".join(block.parts)).strip()) for block in tree.blocks]
+    blocks = [(block, text) for block, text in blocks if text]
+    furniture = _furniture(blocks)
     found: list[tuple[Element, str]] = []
-    for block in tree.blocks:
-        text = _SPACES.sub(" ", "".join(block.parts)).strip()
-        if not text:
+    for block, text in blocks:
+        if furniture and _within(block.holder, furniture):
             continue
         found.append((block.holder, text))
         holder: Element | None = block.holder
@@ -174,6 +182,45 @@ def _within(element: Element, kept: set[Element]) -> bool:
     return any(above in kept for above in _lineage(element))
 
 
+def _furniture(blocks: list[tuple[Block, str]]) -> set[Element]:
+    """Elements that are page furniture by their names and do not hold the article.
+
+    Wrappers of a whole page carry such names too.  An element stays if it
+    holds the main element, the longest article or most of the page's prose,
+    and a name counts for nothing where its elements together hold most of the
+    prose.  Wordy furniture needs the page's title as well.
+    """
+    if not any(above.names for block, _ in blocks for above in _lineage(block.holder)):
+        return set()
+    sizes = _prose(blocks)
+    articles = [each for each in sizes if each.tag == "article"]
+    held = [each for each in sizes if each.tag == "main"] + sorted(articles, key=sizes.__getitem__)[-1:]
+    titles = [each for each in sizes if each.tag == "h1"]
+    holding = {above for each in held for above in _lineage(each)}
+    titled = {above for each in titles for above in _lineage(each)} | holding
+    wordy = {each for each in sizes if each not in titled and any(WORDY.match(name) for name in each.names)}
+
+    sizes = _prose([(block, text) for block, text in blocks if not _within(block.holder, wordy)])
+    half = max(sizes.values(), default=0) / 2
+    named = {each for each in sizes if each.names and each not in holding and sizes[each] <= half}
+    together: dict[str, int] = {}
+    for each in named:
+        for name in each.names:
+            if not any(above in named and name in above.names for above in _lineage(each.parent)):
+                together[name] = together.get(name, 0) + sizes[each]
+    usual = {name for name, size in together.items() if size > half}
+    return wordy | {each for each in named if not each.names <= usual}
+
+
+def _prose(blocks: list[tuple[Block, str]]) -> dict[Element, int]:
+    """How many characters outside links every element holds."""
+    sizes: dict[Element, int] = {}
+    for block, text in blocks:
+        for above in _lineage(block.holder):
+            sizes[above] = sizes.get(above, 0) + max(0, len(text) - block.linked)
+    return sizes
+
+
 def _containers(found: list[tuple[Element, str]]) -> set[Element]:
     """The best container, widened to the article that holds it, and its siblings with text of their own."""
     everyone = dict.fromkeys(above for holder, _ in found for above in _lineage(holder))

@@ -144,6 +144,29 @@ def test_article_is_kept_and_page_furniture_dropped():
     assert page_text.main_text("plain text only") == "plain text only"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="site-content has-sidebar"><main>{}</main><div class="sidebar"><p>{}</p></div></div>',
+        '<div class="sidebar-right"><article>{}</article><div class="sidebar"><p>{}</p></div></div>',
+        '<div class="layout no-sidebar"><div>{}</div><div class="share"><p>{}</p></div></div>',
+        '<div id="widget"><div>{}</div><div class="notice"><p>{}</p></div></div>',
+        '<div class="text-widget">{0}</div><div class="cookie-notice"><p>{1}{1}{1}{1}{1}</p></div>',
+    ],
+)
+def test_article_in_a_wrapper_named_like_furniture_is_kept(page):
+    long = "A paragraph with commas, and more, that is long enough to count as prose on its own."
+    html = page.format(f"<h1>Title</h1><p>{long}</p><p>{long}</p>", "Furniture of the page, not its article.")
+    assert page_text.main_text(html) == f"Title\n\n{long}\n\n{long}"
+
+
+def test_article_of_many_widgets_is_whole():
+    parts = [f"Part {n} of the article, which is long enough to count as prose." for n in range(4)]
+    html = "".join(f'<div class="page-widget"><p>{part}</p></div>' for part in parts)
+    assert page_text.main_text(f"<main>{html}<div class=related><p>Read this too.</p></div></main>") == "\n\n".join(parts)
+    assert page_text.main_text('<div id=app></div><div class="cookie-notice"><p>We use cookies here.</p></div>') == ""
+
+
 def test_longest_url_rule_decides_and_mined_rules_do_the_rest(spark):
     urls = ["https://A.ORG/x", "http://b.example.org/es/1", "http://borg/x", None, "nothing", "http://x.com/de?q#f", "http://x.net/de/5"]
     urls += [f"http://s{n}.com/{'de' if n % 2 else 'fr'}/{n}" for n in range(60)]
