@@ -33,11 +33,11 @@ PIVOTS = 32
 # Each tree draws six values of its own and continues with those of the next tree.
 OWN_LEVELS = 6
 
-_SKETCH = "doc_id long, n_shingles long, node long, signature binary"
+_SKETCH = "row long, doc_id long, n_shingles long, node long, signature binary"
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Shingle count, set digest (``node``) and MinHash signature of every text."""
+    """Shingle count, set digest (``node``) and MinHash signature of every text; ``row`` tells rows apart."""
     seeds = mixed(np.arange(1, TREES * OWN_LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,11 +55,17 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             for row, values in zip(full, signature):
                 signs[row] = values.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(signs, pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature"],
+                [
+                    batch.column("row"),
+                    batch.column("doc_id"),
+                    pa.array(sizes),
+                    pa.array(nodes, mask=sizes == 0),
+                    pa.array(signs, pa.binary()),
+                ],
+                ["row", "doc_id", "n_shingles", "node", "signature"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, _SKETCH)
+    return docs.select("row", "doc_id", "text").mapInArrow(sketch, _SKETCH)
 
 
 def candidate_edges(nodes: DataFrame) -> DataFrame:
@@ -205,16 +211,29 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Group texts that are linked by a Jaccard similarity of ``percent`` or more, directly or in steps.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` of the group) and ``kept`` (whether this is that document), one
-    row for each input row.  Null, empty and blank texts have no shingles and
-    are linked with nothing.  Repeated rows are copies of each other.  A row
-    with a null ``doc_id`` joins its group without giving it an id.
+    ``doc_id`` of the group) and ``kept`` (true for one row of each group, with
+    that ``doc_id``), one row for each input row.  Null, empty and blank texts
+    have no shingles and are linked with nothing.  Only texts link rows:
+    repeated rows are copies of each other, different texts under one
+    ``doc_id`` are not.  A row with a null ``doc_id`` joins its group without
+    giving it an id.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _grouped_rows(_numbered(texts, "row"), width, percent).drop("row")
+
+
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Give every row a number of its own; written once, so that it never changes."""
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
+def _grouped_rows(texts: DataFrame, width: int, percent: int) -> DataFrame:
     rows = saved(sketches(texts, width), "sketches")
     full = rows.where("node is not null")
+    # Rows without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     nodes = full.groupBy("node").agg(
-        F.min("doc_id").alias("lowest"), F.max("n_shingles").alias("n"), F.min("signature").alias("signature")
+        F.min(place).alias("lowest"), F.max("n_shingles").alias("n"), F.min("signature").alias("signature")
     )
     nodes = saved(nodes, "nodes")
     clusters = connected_components(candidate_edges(nodes.select("node", "signature")))
@@ -222,12 +241,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = saved(_true_links(texts, nodes, clusters, width, percent), "true-links")
     found = connected_components(links)
     rooted = nodes.select("node", "lowest").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ids = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    named = rooted.join(ids, "root").select("node", "component_id")
+    firsts = rooted.groupBy("root").agg(F.min("lowest").alias("first"))
+    named = rooted.join(firsts, "root").select("node", "first")
     result = rows.drop("signature").join(named, "node", "left")
-    component = F.coalesce("component_id", "doc_id")
-    kept = F.coalesce(component == F.col("doc_id"), component.isNull())
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    kept = F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept")
+    return result.select("row", "doc_id", "n_shingles", component, kept)
 
 
 def _true_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
@@ -242,9 +261,8 @@ def _true_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, width:
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("weight") / BLOCK_SHINGLES)).cast("int")
     members = members.join(sizes.select("cluster", "size", blocks.alias("blocks")), "cluster")
     members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    held = saved(
-        texts.join(members, texts.doc_id == members.lowest).drop("doc_id").dropDuplicates(["node"]), "members"
-    )
+    members = members.withColumn("row", F.col("lowest.row")).drop("lowest")
+    held = saved(texts.select("row", "text").join(members, "row").drop("row"), "members")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("node", "blocks"), F.greatest(F.lit(1), (F.col("size") / PIVOTS).cast("long"))) == 0
     dealt = held.withColumn("block", F.explode(F.when(pivot, everywhere).otherwise(F.array("own"))))
@@ -270,11 +288,14 @@ def _true_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, width:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest ``doc_id``.
+    """Keep one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns stay as they are.  Texts without words are all kept.  Of rows
-    that repeat a ``doc_id`` one stays.  Rows with a null ``doc_id`` stay only
-    where their text is linked with no other document.
+    All columns stay as they are.  Texts without words are all kept.  Only
+    texts decide: rows that share a ``doc_id``, or have none, all stay if their
+    texts are not linked.  A row with a null ``doc_id`` gives way to any other
+    row of its group.
     """
-    kept = near_duplicate_groups(docs, width, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = _numbered(docs, "_row")
+    texts = rows.select(F.col("_row").alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    kept = _grouped_rows(texts, width, percent).where("kept").select(F.col("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

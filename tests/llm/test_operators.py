@@ -50,6 +50,18 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_rows_are_near_copies_by_their_texts_alone(spark):
+    pick = random.Random(9)
+    texts = [prose(pick, 60) for _ in range(7)]
+    near = texts[0] + " more"
+    rows = [(None, texts[0], "a"), (None, near, "b"), (None, texts[1], "c"), (7, texts[2], "d"), (7, texts[3], "e")]
+    rows += [(7, texts[4], "f"), (8, texts[4] + " more", "g"), (9, texts[5], "h"), (9, texts[5], "h"), (None, texts[5], "i")]
+    rows += [(None, None, "j"), (None, "", "k"), (7, "", "l")]
+    found = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
+    names = sorted(row.node for row in found)
+    assert names in ([*"acdefhjkl"], [*"bcdefhjkl"])
+
+
 def test_repeated_passage_goes_from_all_but_the_first_document(spark):
     pick = random.Random(5)
     passage = prose(pick, 60)
