@@ -2,14 +2,13 @@
 
 A classifier learned from a labelled table says what share of each document's
 words belongs to each domain.  Document rates are then fitted so that the
-expected words of every domain, summed over the corpus, meet the targets:
-projected-gradient least squares over all documents, where each step is one
-distributed sum with a single number per domain.
+expected words of every domain, summed over the corpus, meet the targets.  Of
+all such rates the fit finds those nearest to 1 by projected Newton steps, each
+one distributed sum with a few numbers per pair of domains.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,71 +91,85 @@ def domain_posteriors(docs: DataFrame, domains: Domains, rounds: int = 5) -> Dat
     return wanted.mapInArrow(predict, "doc_id long, tokens long, posterior array<double>")
 
 
-def _replayed(posterior: np.ndarray, history: list[tuple[np.ndarray, float]], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rates, and the point of the next gradient, after the steps so far.
-
-    A rate depends only on the document's own posterior and the shared
-    gradients, so it is worked out again from those instead of being stored.
-    """
-    rates = ahead = np.ones(len(posterior))
-    for gradient, momentum in history:
-        after = np.maximum(least, ahead - posterior @ gradient)
-        ahead = after + momentum * (after - rates)
-        rates = after
-    return rates, ahead
+def _rates(posterior: np.ndarray, pull: np.ndarray, least: float) -> np.ndarray:
+    """Each document's rate, which depends only on its own posterior and the shared pull of every domain."""
+    return np.maximum(least, 1 + posterior @ pull)
 
 
 def fit_rates(
-    posteriors: DataFrame, domains: Domains, weights: dict[str, float], least: float = 0.0, rounds: int = 40, close: float = 1e-3
+    posteriors: DataFrame, domains: Domains, weights: dict[str, float], least: float = 0.0, rounds: int = 100, close: float = 1e-3
 ) -> DataFrame:
     """Add ``rate`` to ``posteriors``: how often each document should stand in the mixture.
 
     ``weights`` names the target share of each domain; domains that the
     classifier does not know are left out and the rest is scaled to 1.  With
     ``least`` = 0 the mixture has as many words as the corpus.  With a higher
-    ``least`` no document falls below that rate, and the mixture grows until
-    no domain would need less.
+    ``least`` no document falls below that rate, the mixture grows as far as
+    the targets need, and they apply among the domains that have a weight.
+    Raises ``ValueError`` if the targets cannot be met to within ``close`` of
+    the mixture.
     """
     k = len(domains.names)
     wanted = np.array([weights.get(name, 0.0) for name in domains.names], float)
 
-    def sums(history: list[tuple[np.ndarray, float]], squares: bool) -> np.ndarray:
+    def sums(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every column of ``pulls``: distance of the rates from 1, words and squared words of the domains."""
+        tries = pulls.shape[1]
+
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k * k if squares else k)
+            total = np.zeros((tries, 1 + k + k * k))
             for batch in batches:
-                posterior = batch.column("posterior").values.to_numpy().reshape(-1, k)
-                weighted = posterior * batch.column("tokens").to_numpy()[:, None]
-                if squares:
-                    total += (weighted.T @ posterior).ravel()
-                else:
-                    total += _replayed(posterior, history, least)[1] @ weighted
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "total"])
+                posterior = batch.column("posterior").flatten().to_numpy().reshape(-1, k)
+                tokens = batch.column("tokens").to_numpy()
+                weighted = posterior * tokens[:, None]
+                for at in range(tries):
+                    pulled, rates = posterior @ pulls[:, at], _rates(posterior, pulls[:, at], least)
+                    total[at, 0] += tokens @ (rates * pulled - (rates - 1) ** 2 / 2)
+                    total[at, 1 : 1 + k] += rates @ weighted
+                    free = 1 + pulled >= least
+                    total[at, 1 + k :] += (weighted[free].T @ posterior[free]).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "total"])
 
         parts = posteriors.select("tokens", "posterior").mapInArrow(add, "at long, total double")
-        out = np.zeros(k * k if squares else k)
+        out = np.zeros(tries * (1 + k + k * k))
         for row in parts.groupBy("at").agg(F.sum("total").alias("total")).collect():
             out[row.at] = row.total
-        return out
+        out = out.reshape(tries, -1)
+        return out[:, 0], out[:, 1 : 1 + k], out[:, 1 + k :].reshape(tries, k, k)
 
-    history: list[tuple[np.ndarray, float]] = []
-    squares = sums([], True).reshape(k, k) if k else np.zeros((0, 0))
-    own = squares.sum(axis=1)
+    pull = np.zeros(k)
+    values, words, squares = sums(pull[:, None]) if k else (np.zeros(1), np.zeros((1, 0)), np.zeros((1, 0, 0)))
+    own = squares[0].sum(axis=1)
     if own.sum() > 0 and (wanted * own).sum() > 0:
         wanted = np.where(own > 0, wanted, 0) / wanted[own > 0].sum()
-        size = own.sum() if least <= 0 else least * (own[wanted > 0] / wanted[wanted > 0]).max()
-        target, step, pace = size * wanted, 1 / np.linalg.eigvalsh(squares)[-1], 1.0
+        if least <= 0:
+            ways, target = np.eye(k), own.sum() * wanted
+        else:
+            # Pulls that leave the size of the mixture open.
+            named = np.flatnonzero(wanted)
+            ways, target = np.zeros((k, len(named) - 1)), np.zeros(k)
+            ways[named] = np.linalg.svd(wanted[None, named])[2][1:].T
+        best = 0
         for _ in range(rounds):
-            off = sums(history, False) - target
-            if np.abs(off).max() <= close * size:
+            here = words[best]
+            off = here - target if least <= 0 else np.where(wanted > 0, here - here[wanted > 0].sum() * wanted, 0)
+            if np.abs(off).max() <= close * here.sum():
                 break
-            faster = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
-            history.append((step * off, (pace - 1) / faster))
-            pace = faster
+            slope, curve = ways.T @ (here - target), ways.T @ squares[best] @ ways
+            curve += 1e-9 * own.sum() * np.eye(len(slope))
+            # All lengths of the step are tried in one pass.
+            tries = pull[:, None] - np.outer(ways @ np.linalg.solve(curve, slope), 4.0 ** -np.arange(12))
+            values, words, squares = sums(tries)
+            best = int(np.argmin(values - target @ tries))
+            pull = tries[:, best]
+        else:
+            shares = dict(zip(domains.names, (words[best] / words[best].sum()).round(4).tolist()))
+            raise ValueError(f"the documents cannot be mixed to the target weights; the nearest shares found are {shares}")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            posterior = batch.column("posterior").values.to_numpy().reshape(-1, max(1, k))
-            rates = _replayed(posterior, history, least)[0] if k else np.ones(batch.num_rows)
+            posterior = batch.column("posterior").flatten().to_numpy().reshape(-1, max(1, k))
+            rates = _rates(posterior, pull, least) if k else np.ones(batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], [*batch.schema.names, "rate"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in posteriors.dtypes)

@@ -145,6 +145,18 @@ def test_mixture_meets_the_target_shares(spark, least):
     assert least or sum(words.values()) == pytest.approx(40_000, rel=0.01)
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_scarce_domains_meet_their_targets_too(spark, least):
+    shares = np.repeat(np.eye(4) * 0.996 + 0.001, [9880, 100, 16, 4], axis=0)
+    table = spark.createDataFrame([(n, 50, row.tolist()) for n, row in enumerate(shares)], "doc_id long, tokens long, posterior array<double>")
+    domains, targets = mixing.Domains([*"abcd"], np.zeros((1, 4))), {"a": 0.52, "b": 0.16, "c": 0.16, "d": 0.16}
+    rates = np.array([row.rate for row in mixing.fit_rates(table, domains, targets, least).orderBy("doc_id").collect()])
+    assert rates @ shares / rates.sum() == pytest.approx([0.52, 0.16, 0.16, 0.16], abs=0.002)
+    assert rates.min() >= least
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        mixing.fit_rates(table.where("doc_id < 9980"), domains, targets, least)
+
+
 def test_article_is_kept_and_page_furniture_dropped():
     long = "A paragraph with commas, and more, that is long enough to count as prose on its own."
     html = f"""<html><head><title>T</title><script>if (a<b) {{ "</p>" }}</script></head><body><header><h2>Site</h2></header>
