@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
 A gear rolling hash runs over the bytes of each text; a text is cut after the
-words whose hash is the least among their neighbours.  Cuts depend only on
-nearby words, so text inserted elsewhere never moves them and equal passages
-fall into equal chunks.  Chunks are matched by digest.
+words whose hash is the least of some window of words.  Cuts depend only on
+nearby words, so text inserted elsewhere never moves them, and every passage of
+enough words holds a cut.  Around cuts that several documents have, all runs of
+the least length are matched by digest, so a passage is found to its true ends.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.llm.batches import ByteHash, mixed, text_bytes, text_slices, word_bounds
+from plenaria.llm.batches import ByteHash, mixed, saved, text_bytes, text_slices, word_bounds
 
-# A cut has the least hash among this many words to either side.
-REACH = 3
+# The gear hash covers this many bytes, and so at most half as many words.
+REACH = 32
+# Of so many words in a row at least one is followed by a cut.
+WINDOW = 9
+_PLACES = "digest long, doc_id long, version long, word int"
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
@@ -35,72 +39,112 @@ def gear_hashes(data: np.ndarray, rows: np.ndarray, at: np.ndarray, row: np.ndar
 
 
 def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, digest, first byte, byte after the end and number of words of every chunk, in order."""
+    """Row, digest of the last bytes, first byte, byte after the end and number of words of every chunk, in order."""
     data, rows = text_bytes(texts)
     starts, ends, bounds = word_bounds(data, rows)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 5
     row = np.repeat(np.arange(len(texts)), np.diff(bounds))
     values = gear_hashes(data, rows, ends - 1, row).astype(np.int64)
-    cut = np.ones(len(values), bool)
-    for step in range(1, REACH + 1):
-        together = row[step:] == row[:-step]
-        cut[step:] &= ~together | (values[step:] < values[:-step])
-        cut[:-step] &= ~together | (values[:-step] <= values[step:])
+    # The last of equal hashes counts, so that a repeated word is cut too.
+    cut = np.zeros(len(values), bool)
+    if len(values) >= WINDOW:
+        views = np.stack([values[k : len(values) - WINDOW + 1 + k] for k in reversed(range(WINDOW))])
+        whole = row[: len(values) - WINDOW + 1] == row[WINDOW - 1 :]
+        cut[(np.arange(len(whole)) + WINDOW - 1 - views.argmin(axis=0))[whole]] = True
     cut[bounds[1:][np.diff(bounds) > 0] - 1] = True
     last = np.flatnonzero(cut)
     first = np.concatenate([[0], last[:-1] + 1])
-    digests = ByteHash(data).of(starts[first], ends[last]).view(np.int64)
+    digests = ByteHash(data).of(np.maximum(rows[row[last]], ends[last] - REACH), ends[last]).view(np.int64)
     return row[first], digests, starts[first] - rows[row[first]], ends[last] - rows[row[first]], last - first + 1
 
 
-def _chunk_rows(docs: DataFrame) -> DataFrame:
+def _chunk_rows(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            row, digests, *_ = chunks(batch.column("text"))
-            nth = np.arange(len(row)) - np.searchsorted(row, row)
-            ids = batch.column("doc_id").take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.int64()), ids, pa.array(nth, pa.int32())], ["digest", "doc_id", "nth"]
-            )
+            row, digests, _, _, words = chunks(batch.column("text"))
+            total = np.cumsum(words)
+            before = (total - words)[np.searchsorted(row, row)] if len(row) else total
+            yield _places(batch, row, digests, total - before - 1)
 
-    wanted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return wanted.mapInArrow(cut, "digest long, doc_id long, nth int")
+    return texts.mapInArrow(cut, _PLACES)
+
+
+def _places(batch: pa.RecordBatch, row: np.ndarray, digests: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
+    taken = pa.array(row, pa.int64())
+    columns = [pa.array(digests, pa.int64()), batch.column("doc_id").take(taken), batch.column("version").take(taken)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(word, pa.int32())], ["digest", "doc_id", "version", "word"])
+
+
+def _run_rows(texts: DataFrame, size: int) -> DataFrame:
+    """Every run of ``size`` words that holds one of the text's ``near`` words (null: every run)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            data, rows = text_bytes(batch.column("text"))
+            starts, ends, bounds = word_bounds(data, rows)
+            wanted = np.zeros(len(starts) + 1, np.int64)
+            for at, near in enumerate(batch.column("near")):
+                first, after = bounds[at], bounds[at + 1] - size + 1
+                if after <= first:
+                    continue
+                words = near.values.to_numpy() if near.is_valid else np.arange(0, bounds[at + 1] - first, size)
+                np.add.at(wanted, np.clip(first + words - size + 1, first, after), 1)
+                np.add.at(wanted, np.clip(first + words + 1, first, after), -1)
+            begin = np.flatnonzero(np.cumsum(wanted) > 0)
+            row = np.searchsorted(bounds, begin, "right") - 1
+            digests = ByteHash(data).of(starts[begin], ends[begin + size - 1]).view(np.int64)
+            yield _places(batch, row, digests, begin - bounds[row])
+
+    return texts.mapInArrow(run, _PLACES)
+
+
+def _shared(places: DataFrame) -> DataFrame:
+    """The digests that several documents have, with the first of these."""
+    known = places.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return known.where("first != last").select("digest", "first")
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """Take passages out of every document but the first (smallest ``doc_id``) that holds them.
 
-    A passage is a run of consecutive chunks that an earlier document has too,
-    of at least ``least_words`` words.  All columns stay; ``text`` holds the
+    A passage is a run of at least ``least_words`` words that one earlier
+    document has too, byte for byte.  All columns stay; ``text`` holds the
     rest and ``removed`` lists what was taken as character positions in the
     old text (``start``, ``length``).  Documents never vanish, even if nothing
     is left of their text.  Null texts stay null.  Repetition inside one
     document, or among rows that share a ``doc_id``, is left alone, and so are
     rows with a null ``doc_id``.
     """
-    rows = _chunk_rows(docs)
-    known = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    known = known.where("first != last").select("digest", "first")
-    later = rows.join(known, "digest").where("doc_id > first")
-    # As long as one document at most.
-    marks = later.groupBy(F.col("doc_id").alias("_marked")).agg(F.collect_set("nth").alias("_marks"))
     names = docs.columns
     texts = docs.withColumn("text", F.col("text").cast("string"))
-    joined = texts.join(marks, texts.doc_id.cast("long") == marks["_marked"], "left").drop("_marked")
+    version = F.xxhash64("text")
+    named = texts.select(F.col("doc_id").cast("long"), "text", version.alias("version")).where("doc_id is not null")
+    if least_words >= REACH // 2 + WINDOW:
+        cuts = _chunk_rows(named)
+        near = cuts.join(_shared(cuts), "digest").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
+        named = named.join(near, ["doc_id", "version"])
+    else:
+        named = named.withColumn("near", F.lit(None).cast("array<int>"))
+    runs = saved(_run_rows(named, least_words), "runs")
+    later = runs.join(_shared(runs), "digest").where("doc_id > first")
+    # As long as one document at most.
+    marks = later.groupBy(F.col("doc_id").alias("_marked"), F.col("version").alias("_version")).agg(
+        F.collect_set("word").alias("_marks")
+    )
+    same = (texts.doc_id.cast("long") == marks["_marked"]) & (F.xxhash64(texts.text) == marks["_version"])
+    joined = texts.join(marks, same, "left").drop("_marked", "_version")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = batch.column("text")
-            row, _, first, after, words = chunks(texts)
-            bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+            data, rows = text_bytes(texts)
+            starts, _, bounds = word_bounds(data, rows)
             rest, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
             marked = batch.column("_marks")
             for at in np.flatnonzero(marked.is_valid().to_numpy(zero_copy_only=False)):
-                here = slice(bounds[at], bounds[at + 1])
-                rest[at], removed[at] = _cut_out(
-                    rest[at], marked[int(at)].as_py(), first[here], after[here], words[here], least_words
-                )
+                first = starts[bounds[at] : bounds[at + 1]] - rows[at]
+                rest[at], removed[at] = _cut_out(rest[at], marked[int(at)].values.to_numpy(), first, least_words)
             kept = [pa.array(rest, pa.string()) if name == "text" else batch.column(name) for name in names]
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))
             yield pa.RecordBatch.from_arrays([*kept, spans], [*names, "removed"])
@@ -109,16 +153,15 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFram
     return joined.mapInArrow(remove, f"{schema}, removed array<struct<start: long, length: long>>")
 
 
-def _cut_out(
-    text: str, marks: list[int], first: np.ndarray, after: np.ndarray, words: np.ndarray, least_words: int
-) -> tuple[str, list[dict[str, int]]]:
-    known = np.zeros(len(first) + 1, bool)
-    known[marks] = True
+def _cut_out(text: str, marks: np.ndarray, first: np.ndarray, size: int) -> tuple[str, list[dict[str, int]]]:
+    """Take out the runs of ``size`` words that begin at the words ``marks``; ``first`` has every word's first byte."""
+    steps = np.zeros(len(first) + 1, np.int64)
+    steps[marks] += 1
+    np.add.at(steps, marks + size, -1)
+    known = np.cumsum(steps) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], known]).astype(np.int8)))
     data, rest, spans, done, chars = text.encode(), [], [], 0, 0
     for a, b in zip(edges[::2], edges[1::2]):
-        if words[a:b].sum() < least_words:
-            continue
         start, end = int(first[a]), int(first[b]) if b < len(first) else len(data)
         before, gone = data[done:start].decode(), data[start:end].decode()
         spans.append({"start": chars + len(before), "length": len(gone)})

@@ -82,6 +82,18 @@ def test_repeated_passage_goes_from_all_but_the_first_document(spark):
             assert clean[row.doc_id][:300] in row.text and passage not in row.text
 
 
+@pytest.mark.parametrize("least", [4, 25])
+def test_passages_go_to_their_true_ends_and_only_if_one_document_has_them(spark, least):
+    pick = random.Random(12)
+    parts = [" ".join(f"{pick.choice(WORDS)}{n}x{k}" for k in range(least - 1)) for n in range(4)]
+    whole = " ".join(f"{pick.choice(WORDS)}y{k}" for k in range(least))
+    same = " ".join(["again"] * (least + 5))
+    rows = [(n, f"a{n} {part} b{n}", None) for n, part in enumerate(parts)] + [(5, f"c {whole} d {same} e", None)]
+    rows += [(8, " ".join(parts), None), (9, f"f {whole} g", None), (9, f"h {same} i", None)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, DOCS), least).collect()
+    assert sorted(row.text for row in found if row.doc_id > 7) == sorted([" ".join(parts), "f g", "h i"])
+
+
 def test_chunks_do_not_depend_on_neighbouring_rows():
     pick = random.Random(8)
     texts = [prose(pick, n) for n in (1, 2, 30, 200, 5)] + ["", "x " * 50]
