@@ -99,8 +99,12 @@ def _marked_features(sample: DataFrame) -> np.ndarray:
     return np.array(sorted(row.feature for row in marked.select("feature").collect()), np.int64)
 
 
-def _windows(sample: DataFrame, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled windows of tokens: a bounded number with toxic tokens and as many without."""
+def _windows(sample: DataFrame, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labelled windows of tokens: a bounded number with toxic tokens and as many without.
+
+    The last window of a text may be shorter.  Returns the tokens' features, which
+    are toxic and which begin a window, all windows end to end.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = np.zeros(FEATURES, bool)
@@ -111,8 +115,8 @@ def _windows(sample: DataFrame, marked: np.ndarray) -> tuple[np.ndarray, np.ndar
             hits = listed[found].any(axis=1) & toxic
             rows = []
             for first, after in zip(bounds[:-1], bounds[1:]):
-                for start in range(first, after - WINDOW + 1, WINDOW):
-                    here = slice(start, start + WINDOW)
+                for start in range(first, after, WINDOW):
+                    here = slice(start, min(start + WINDOW, after))
                     rows.append((found[here].astype("<i4").tobytes(), hits[here].tobytes(), bool(hits[here].any())))
             columns = zip(*rows) if rows else ([], [], [])
             kinds = (pa.binary(), pa.binary(), pa.bool_())
@@ -123,7 +127,9 @@ def _windows(sample: DataFrame, marked: np.ndarray) -> tuple[np.ndarray, np.ndar
     rows = [row for part in chosen for row in part]
     features = np.frombuffer(b"".join(bytes(row.found) for row in rows), "<i4")
     hits = np.frombuffer(b"".join(bytes(row.hits) for row in rows), bool)
-    return features.reshape(len(rows), WINDOW, 1 + len(BEGINNINGS)), hits.reshape(len(rows), WINDOW)
+    starts = np.zeros(len(hits), bool)
+    starts[np.cumsum([0, *(len(row.hits) for row in rows)])[:-1]] = True
+    return features.reshape(-1, 1 + len(BEGINNINGS)), hits, starts
 
 
 def fit_field(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_labelled: int = 20_000) -> Field:
@@ -134,28 +140,28 @@ def fit_field(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_lab
     """
     sample = _distinct_texts(labelled_texts(docs, labels, label, most_labelled))
     marked = _marked_features(sample)
-    found, hits = _windows(sample, marked) if len(marked) else (np.zeros((0, WINDOW, 1), np.int32), np.zeros((0, WINDOW), bool))
+    found, hits, starts = _windows(sample, marked) if len(marked) else (None, np.zeros(0, bool), None)
     if not hits.any():
         return Field(np.zeros(0, np.int64), np.zeros(0, np.float32), -20.0, np.ones((2, 2)))
-    return _trained(found, hits.astype(np.float64))
+    return _trained(found, hits.astype(np.float64), starts)
 
 
-def _trained(found: np.ndarray, hits: np.ndarray, rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> Field:
+def _trained(
+    found: np.ndarray, hits: np.ndarray, starts: np.ndarray, rounds: int = 60, rate: float = 0.5, decay: float = 1e-4
+) -> Field:
     """Maximise the likelihood of the labelled windows by adaptive gradient steps."""
     features, column = np.unique(found, return_inverse=True)
     column = column.reshape(found.shape)
-    steps_seen = np.zeros((2, 2))
-    before, after = hits[:, :-1].astype(int), hits[:, 1:].astype(int)
-    np.add.at(steps_seen, (before.ravel(), after.ravel()), 1)
+    steps_seen, windows = np.zeros((2, 2)), int(starts.sum())
+    inner = np.flatnonzero(~starts)
+    np.add.at(steps_seen, (hits[inner - 1].astype(int), hits[inner].astype(int)), 1)
     steps = (steps_seen + 1) / (steps_seen + 1).sum(axis=1, keepdims=True)
-    weights, bias = np.zeros(len(features)), math.log((hits.mean() + 1e-4) / (1 - hits.mean()))
+    weights, bias = np.zeros(len(features)), math.log((hits.mean() + 1e-4) / (1 - hits.mean() + 1e-4))
     squares, bias_square = np.full(len(features), 1e-8), 1e-8
-    starts = np.zeros(hits.shape, bool)
-    starts[:, 0] = True
     for _ in range(rounds):
-        chance = marginals((weights[column].sum(axis=-1) + bias).ravel(), starts.ravel(), steps).reshape(hits.shape)
-        wrong = (hits - chance) / len(hits)
-        slope = np.bincount(column.ravel(), np.repeat(wrong.ravel(), found.shape[-1]), len(features)) - decay * weights / len(hits)
+        chance = marginals(weights[column].sum(axis=-1) + bias, starts, steps)
+        wrong = (hits - chance) / windows
+        slope = np.bincount(column.ravel(), np.repeat(wrong, found.shape[-1]), len(features)) - decay * weights / windows
         squares += slope**2
         weights += rate * slope / np.sqrt(squares)
         bias_square += wrong.sum() ** 2

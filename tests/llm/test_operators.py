@@ -145,6 +145,15 @@ def test_toxic_documents_are_found_by_their_words(spark):
     assert toxicity.score_toxicity(docs, nothing).where("score >= 0.5").count() == 0
 
 
+def test_field_learns_from_short_texts(spark):
+    pick = random.Random(14)
+    # Made-up comments; the words that mark them as toxic are invented.
+    rows = [(n, prose(pick, pick.randint(5, 30)) + (" zzgrumpf" if n % 4 == 0 else ""), None) for n in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    field = toxicity.fit_field(docs, spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(200)], "doc_id long, toxic int"))
+    assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in toxicity.score_toxicity(docs, field).collect())
+
+
 @pytest.mark.parametrize("least", [0.0, 1.0])
 def test_mixture_meets_the_target_shares(spark, least):
     pick, halves = random.Random(6), (WORDS[::2], WORDS[1::2])
