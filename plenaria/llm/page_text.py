@@ -1,8 +1,8 @@
 """Main text of web pages by scoring the page's tree.
 
 Every paragraph passes points for its length and commas to the elements that
-hold it, discounted by how much of it is link text.  The best container is
-kept with those of its siblings that also hold text.
+hold it, discounted by how much of it is link text.  The article around the best
+container is kept; on pages without one, everything that is not mostly links.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ WORDY = re.compile(r"comment|consent|cookie|disqus|gdpr|newsletter|repl|respond|
 # White space and control characters that browsers collapse, and the no-break space.
 _SPACES = re.compile(r"\s+")
 LEAST_PARAGRAPH = 25
+MOST_LINKED = 0.25
 SHARES = (1.0, 0.5, 1 / 3)
 
 
@@ -146,11 +147,11 @@ def main_text(html: str) -> str:
     blocks = [(block, _SPACES.sub(" ", "".join(block.parts)).strip()) for block in tree.blocks]
     blocks = [(block, text) for block, text in blocks if text]
     furniture = _furniture(blocks)
-    found: list[tuple[Element, str]] = []
+    found: list[tuple[Block, str]] = []
     for block, text in blocks:
         if furniture and _within(block.holder, furniture):
             continue
-        found.append((block.holder, text))
+        found.append((block, text))
         holder: Element | None = block.holder
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= LEAST_PARAGRAPH else 0
         points *= 1 - min(1.0, block.linked / len(text))
@@ -168,8 +169,12 @@ def main_text(html: str) -> str:
             holder = holder.parent
     if not found:
         return ""
-    kept = _containers(found)
-    return "\n\n".join(text for holder, text in found if _within(holder, kept))
+    kept, around = _containers([block.holder for block, _ in found])
+    return "\n\n".join(
+        text
+        for block, text in found
+        if _within(block.holder, kept) or (block.holder in around and block.linked <= MOST_LINKED * len(text))
+    )
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -221,21 +226,24 @@ def _prose(blocks: list[tuple[Block, str]]) -> dict[Element, int]:
     return sizes
 
 
-def _containers(found: list[tuple[Element, str]]) -> set[Element]:
-    """The best container, widened to the article that holds it, and its siblings with text of their own."""
-    everyone = dict.fromkeys(above for holder, _ in found for above in _lineage(holder))
+def _containers(holders: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The elements to keep whole, and those around them whose own text belongs to the article too.
+
+    An article is often dealt over sections of unequal length, with its title
+    outside them, so without an article element only links tell what to drop.
+    """
+    everyone = dict.fromkeys(above for holder in holders for above in _lineage(holder))
     discounted = {each: each.score * (1 - each.linked / max(1, each.chars)) for each in everyone}
     best = max(everyone, key=discounted.__getitem__)
     if discounted[best] <= 0:
-        best = next((each for each in everyone if each.tag in ARTICLES), next(iter(_lineage(found[0][0]))))
+        best = next((each for each in everyone if each.tag in ARTICLES), holders[0])
         best = best if best.tag in ARTICLES else [*_lineage(best)][-1]
     article = [above for above in _lineage(best) if above.tag in ARTICLES]
     if article:
-        return {article[-1]}
-    enough = 0.2 * discounted[best]
-    near = {each for each in everyone if each.parent is best.parent and best.parent is not None}
-    prose = {each for each in near if each.linked <= 0.25 * each.chars and (each.tag in ("p", "h1", "h2") or discounted[each] >= enough)}
-    return {best} | prose
+        return {article[-1]}, set()
+    around = set(_lineage(best.parent))
+    beside = {each for each in everyone if each.parent in around and each not in around}
+    return {best} | {each for each in beside if each.linked <= MOST_LINKED * each.chars}, around
 
 
 def extract_pages(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -205,6 +205,14 @@ def test_article_in_a_wrapper_named_like_furniture_is_kept(page):
     assert page_text.main_text(html) == f"Title\n\n{long}\n\n{long}"
 
 
+def test_short_sections_and_headings_beside_a_long_one_are_kept():
+    long = "A paragraph with commas, and more, that is long enough to count as prose on its own."
+    html = f"""<body><div><h1>Title</h1></div><div>Lead.<div>{f"<p>{long}</p>" * 12}</div><h3>Last part</h3><ul><li>One<li>Two</ul>
+    <div><p>A short closing section.</p></div></div><ul><li><a href=x>Other page</a><li><a href=y>One more</a></ul></body>"""
+    expected = ["Title", "Lead.", *[long] * 12, "Last part", "One", "Two", "A short closing section."]
+    assert page_text.main_text(html) == "\n\n".join(expected)
+
+
 def test_article_of_many_widgets_is_whole():
     parts = [f"Part {n} of the article, which is long enough to count as prose." for n in range(4)]
     html = "".join(f'<div class="page-widget"><p>{part}</p></div>' for part in parts)
