@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.llm import (
+    common_lines,
     fingerprints,
     mixing,
     near_duplicates,
@@ -75,6 +76,13 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return repeated_passages.remove_repeated_passages(read_table(spark, tables, "documents"))
 
 
+def documents_without_common_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that ten documents or more have, as a checksum of the rest."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    rest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return common_lines.remove_common_lines(docs).select("doc_id", "n_lines", "n_dropped", rest)
+
+
 def _held_out() -> Column:
     """A fifth of all documents, by their id, never serves to learn from labels."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
