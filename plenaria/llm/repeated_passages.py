@@ -3,8 +3,9 @@
 A gear rolling hash runs over the bytes of each text; a text is cut after the
 words whose hash is the least of some window of words.  Cuts depend only on
 nearby words, so text inserted elsewhere never moves them, and every passage of
-enough words holds a cut.  Around cuts that several documents have, all runs of
-the least length are matched by digest, so a passage is found to its true ends.
+enough words holds a cut.  The words up to each cut are the chunk that the others
+are measured by: where several documents have one digest, all runs of the least
+length are matched, so a passage is found to its true ends.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from plenaria.llm.batches import ByteHash, mixed, saved, text_bytes, text_slices, word_bounds
 
 # The gear hash covers this many bytes, and so at most half as many words.
-REACH = 32
+REACH = 16
 # Of so many words in a row at least one is followed by a cut.
-WINDOW = 9
+WINDOW = 17
+MOST_FREQUENT = 10_000
 _PLACES = "digest long, doc_id long, version long, word int"
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -29,17 +31,21 @@ _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.u
 def gear_hashes(data: np.ndarray, rows: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The 32-bit gear hash of each text up to the bytes ``at``, restarted for every row."""
     sums = _GEAR[data]
-    for step in (1, 2, 4, 8, 16):
-        sums[step:] = sums[step:] + (sums[:-step] << np.uint32(step))
+    # Two bits a byte, so that bytes further back than REACH have left the 32 bits.
+    for step in (1, 2, 4, 8):
+        sums[step:] = sums[step:] + (sums[:-step] << np.uint32(2 * step))
     values, first = sums[at], rows[row]
     gone = at - first + 1
-    early = np.flatnonzero((gone < 32) & (first > 0))
-    values[early] -= sums[first[early] - 1] << gone[early].astype(np.uint32)
+    early = np.flatnonzero((gone < REACH) & (first > 0))
+    values[early] -= sums[first[early] - 1] << (2 * gone[early]).astype(np.uint32)
     return values
 
 
-def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, digest of the last bytes, first byte, byte after the end and number of words of every chunk, in order."""
+def chunks(texts: pa.Array, known: int = REACH // 2 + 1) -> tuple[np.ndarray, ...]:
+    """Row, digest, first byte, byte after the end and number of words of every chunk, in order.
+
+    The digest covers the ``known`` words up to the chunk's end, across earlier cuts, and is 0 where the text has fewer.
+    """
     data, rows = text_bytes(texts)
     starts, ends, bounds = word_bounds(data, rows)
     if not len(starts):
@@ -55,17 +61,22 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
     cut[bounds[1:][np.diff(bounds) > 0] - 1] = True
     last = np.flatnonzero(cut)
     first = np.concatenate([[0], last[:-1] + 1])
-    digests = ByteHash(data).of(np.maximum(rows[row[last]], ends[last] - REACH), ends[last]).view(np.int64)
+    whole = last - bounds[row[last]] + 1 >= known
+    digests = np.zeros(len(last), np.int64)
+    digests[whole] = ByteHash(data).of(starts[last[whole] - known + 1], ends[last[whole]]).view(np.int64)
     return row[first], digests, starts[first] - rows[row[first]], ends[last] - rows[row[first]], last - first + 1
 
 
-def _chunk_rows(texts: DataFrame) -> DataFrame:
+def _chunk_rows(texts: DataFrame, known: int) -> DataFrame:
+    """The last word of every chunk with ``known`` words before its end."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            row, digests, _, _, words = chunks(batch.column("text"))
+            row, digests, _, _, words = chunks(batch.column("text"), known)
             total = np.cumsum(words)
             before = (total - words)[np.searchsorted(row, row)] if len(row) else total
-            yield _places(batch, row, digests, total - before - 1)
+            some = digests != 0
+            yield _places(batch, row[some], digests[some], (total - before - 1)[some])
 
     return texts.mapInArrow(cut, _PLACES)
 
@@ -99,10 +110,27 @@ def _run_rows(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, _PLACES)
 
 
-def _shared(places: DataFrame) -> DataFrame:
-    """The digests that several documents have, with the first of these."""
-    known = places.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return known.where("first != last").select("digest", "first")
+def _shared(places: DataFrame, by: str) -> DataFrame:
+    """The digests that differ in column ``by``, with its least value."""
+    known = places.groupBy("digest").agg(F.min(by).alias("first"), F.max(by).alias("last"), F.count("*").alias("uses"))
+    return known.where("first != last").select("digest", "first", "uses")
+
+
+def _with_first(places: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add the ``first`` of each place's digest; places whose digest is not shared go.
+
+    A digest that makes up one place in ``MOST_FREQUENT`` or more would fill a
+    task.  There can't be more of these than that number, so they are sent to
+    every task, and their places are dealt by document.
+    """
+    shared = saved(shared, "shared-digests")
+    total = shared.agg(F.sum("uses")).first()[0] or 0
+    often = shared.where(F.col("uses") * MOST_FREQUENT >= total).select("digest", F.col("first").alias("often"))
+    known = places.join(F.broadcast(often), "digest", "left")
+    spread = F.when(F.col("often").isNull(), F.col("digest")).otherwise(F.xxhash64("doc_id", "word"))
+    rare = shared.select(F.col("digest").alias("dealt"), "first")
+    joined = known.withColumn("dealt", spread).join(rare, "dealt", "left").withColumn("first", F.coalesce("often", "first"))
+    return joined.where("first is not null").drop("often", "dealt")
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
@@ -120,18 +148,22 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFram
     texts = docs.withColumn("text", F.col("text").cast("string"))
     version = F.xxhash64("text")
     named = texts.select(F.col("doc_id").cast("long"), "text", version.alias("version")).where("doc_id is not null")
+    ids = named.select("doc_id", "version")
+    # Exact copies of a whole text go as a whole; only its first document is compared further.
+    first = ids.groupBy("version").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    copies = ids.join(first, "version").where("doc_id > first").select("doc_id", "version").distinct()
     if least_words >= REACH // 2 + WINDOW:
-        cuts = _chunk_rows(named)
-        near = cuts.join(_shared(cuts), "digest").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
-        named = named.join(near, ["doc_id", "version"])
+        cuts = _chunk_rows(named, least_words - WINDOW + 1)
+        near = _with_first(cuts, _shared(cuts, "version")).groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
     else:
-        named = named.withColumn("near", F.lit(None).cast("array<int>"))
+        near = ids.distinct().withColumn("near", F.lit(None).cast("array<int>"))
+    named = named.join(near.join(copies, ["doc_id", "version"], "left_anti"), ["doc_id", "version"])
     runs = saved(_run_rows(named, least_words), "runs")
-    later = runs.join(_shared(runs), "digest").where("doc_id > first")
-    # As long as one document at most.
-    marks = later.groupBy(F.col("doc_id").alias("_marked"), F.col("version").alias("_version")).agg(
-        F.collect_set("word").alias("_marks")
-    )
+    later = _with_first(runs, _shared(runs, "doc_id")).where("doc_id > first")
+    # As long as one document at most; an empty list stands for the whole text.
+    marks = later.groupBy("doc_id", "version").agg(F.collect_set("word").alias("_marks"))
+    marks = marks.union(copies.withColumn("_marks", F.array().cast("array<int>")))
+    marks = marks.withColumnsRenamed({"doc_id": "_marked", "version": "_version"})
     same = (texts.doc_id.cast("long") == marks["_marked"]) & (F.xxhash64(texts.text) == marks["_version"])
     joined = texts.join(marks, same, "left").drop("_marked", "_version")
 
@@ -144,7 +176,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFram
             marked = batch.column("_marks")
             for at in np.flatnonzero(marked.is_valid().to_numpy(zero_copy_only=False)):
                 first = starts[bounds[at] : bounds[at + 1]] - rows[at]
-                rest[at], removed[at] = _cut_out(rest[at], marked[int(at)].values.to_numpy(), first, least_words)
+                marks = marked[int(at)].values.to_numpy()
+                if not len(marks):
+                    marks = np.arange(len(first) - least_words + 1)
+                if len(marks):
+                    rest[at], removed[at] = _cut_out(rest[at], marks, first, least_words)
             kept = [pa.array(rest, pa.string()) if name == "text" else batch.column(name) for name in names]
             spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))
             yield pa.RecordBatch.from_arrays([*kept, spans], [*names, "removed"])
