@@ -22,44 +22,95 @@ from pyspark.sql import functions as F
 from plenaria.llm.batches import ByteHash, ascii_lower, mixed, text_bytes, text_slices, word_bounds
 
 SAMPLES = 128
-# Words are told apart by 16 bits of their hash.
-TERMS = 1 << 16
+# Words whose draws a worker keeps, and the words of one text that are compared at a time.
+KEPT_WORDS = 1 << 16
+_STREAMS = np.uint64(0xD1342543DE82EF95) * np.arange(3 * SAMPLES, dtype=np.uint64)
+# Words drawn at a time, few enough for the processor's cache.
+_STEP = 128
 
 
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and sample: the value at weight 1, the gamma variable r and the offset beta."""
+class Draws:
+    """Per word and sample: the value at weight 1, the gamma variable r and the offset beta.
 
-    def uniform(stream: int) -> np.ndarray:
-        numbers = np.arange(TERMS * SAMPLES, dtype=np.uint64) * np.uint64(8) + np.uint64(stream)
-        return ((mixed(numbers) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 24)
+    All are drawn from the word's whole 64-bit hash.  The table only saves
+    drawing them again for words that come often; when it is full the words in use stay.
+    """
 
-    r = -np.log(uniform(0) * uniform(1))
-    beta = uniform(2)
-    least = np.log(-np.log(uniform(3) * uniform(4))) + r * beta - r
-    return tuple(values.reshape(TERMS, SAMPLES) for values in (least, r, beta))
+    def __init__(self) -> None:
+        self._table = [np.empty((KEPT_WORDS, SAMPLES), np.float32) for _ in range(3)]
+        self._words = np.zeros(0, np.uint64)
+        self._order = np.zeros(0, np.int64)
+
+    def add(self, words: np.ndarray) -> None:
+        """Make sure that the table has these different words, at most ``KEPT_WORDS``."""
+        fresh = np.setdiff1d(words, self._words, assume_unique=True)
+        if not len(fresh):
+            return
+        if len(self._words) + len(fresh) > KEPT_WORDS:
+            known = np.isin(self._words, words, assume_unique=True)
+            self._words, places = self._words[known], self._order[known]
+            for whole in self._table:
+                whole[: len(places)] = whole[places]
+            self._order = np.arange(len(places))
+        used = len(self._words)
+        for start in range(0, len(fresh), _STEP):
+            part = fresh[start : start + _STEP]
+            # Two numbers of 32 bits from each hash.
+            drawn = mixed(part[:, None] + _STREAMS).view(np.uint32).reshape(len(part), 6, SAMPLES)
+            uniform = (drawn.astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
+            r, beta = -np.log(uniform[:, 0] * uniform[:, 1]), uniform[:, 2]
+            least = np.log(-np.log(uniform[:, 3] * uniform[:, 4])) + r * beta - r
+            for whole, values in zip(self._table, (least, r, beta)):
+                whole[used + start : used + start + len(part)] = values
+        words, places = np.concatenate([self._words, fresh]), np.concatenate([self._order, np.arange(used, used + len(fresh))])
+        order = np.argsort(words)
+        self._words, self._order = words[order], places[order]
+
+    def samples(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least value of these words for every sample, and the word and quantised weight that have it, as one hash."""
+        least, r, beta = self._table
+        places = self._order[np.searchsorted(self._words, words)]
+        values, often = least[places], np.flatnonzero(counts > 1)
+        some = places[often]
+        steps = np.floor(np.log(counts[often], dtype=np.float32)[:, None] / r[some] + beta[some])
+        values[often] -= r[some] * steps
+        taken, each = values.argmin(axis=0), np.arange(SAMPLES)
+        # Words that occur once have weight 0.
+        row = np.full(len(words), len(often))
+        row[often] = np.arange(len(often))
+        weight = np.vstack([steps, np.zeros(SAMPLES, np.float32)])[row[taken], each].astype(np.int64).view(np.uint64)
+        return values[taken, each], mixed(words[taken] ^ mixed(weight + np.uint64(1)))
+
+
+@lru_cache(maxsize=1)
+def _draws() -> Draws:
+    """The worker process's table."""
+    return Draws()
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of 16-bit samples for each text; all zero for a text without words."""
-    least, r, beta = _draws()
+    draws = _draws()
     data, rows = text_bytes(texts)
     data = ascii_lower(data)
     starts, ends, bounds = word_bounds(data, rows)
-    terms = (ByteHash(data).of(starts, ends) >> np.uint64(48)).astype(np.int64)
-    out, each = np.zeros((len(texts), SAMPLES), np.uint16), np.arange(SAMPLES)
+    words = ByteHash(data).of(starts, ends)
+    different = np.unique(words)
+    together = len(different) <= KEPT_WORDS
+    if together:
+        draws.add(different)
+    out = np.zeros((len(texts), SAMPLES), np.uint16)
     for row in np.flatnonzero(np.diff(bounds)):
-        found, counts = np.unique(terms[bounds[row] : bounds[row + 1]], return_counts=True)
-        values, often = least[found], np.flatnonzero(counts > 1)
-        some = found[often]
-        steps = np.floor(np.log(counts[often], dtype=np.float32)[:, None] / r[some] + beta[some])
-        values[often] -= r[some] * steps
-        taken = values.argmin(axis=0)
-        quantised = np.zeros(SAMPLES, np.uint64)
-        place = np.searchsorted(often, taken)
-        repeated = (place < len(often)) & (often[np.minimum(place, len(often) - 1)] == taken) if len(often) else taken < 0
-        quantised[repeated] = steps[place[repeated], each[repeated]].astype(np.int64).view(np.uint64)
-        out[row] = mixed(found[taken].astype(np.uint64) + (quantised << np.uint64(16)) + np.uint64(1)) >> np.uint64(48)
+        found, counts = np.unique(words[bounds[row] : bounds[row + 1]], return_counts=True)
+        best, chosen = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+        for start in range(0, len(found), KEPT_WORDS):
+            part = slice(start, start + KEPT_WORDS)
+            if not together:
+                draws.add(found[part])
+            values, samples = draws.samples(found[part], counts[part])
+            better = values < best
+            best[better], chosen[better] = values[better], samples[better]
+        out[row] = chosen >> np.uint64(48)
     return out
 
 
@@ -86,7 +137,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     cuts = rows.select(F.col("place").cast("double").alias("at")).approxQuantile(
         ["at"], [k / buckets for k in range(1, buckets)], 0.1 / buckets
     )[0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    # An empty table has no cuts.
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     dealt = Bucketizer(splits=splits, inputCol="at", outputCol="bucket").transform(
         rows.withColumn("at", F.col("place").cast("double"))
     )

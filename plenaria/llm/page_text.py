@@ -8,6 +8,7 @@ container is kept; on pages without one, everything that is not mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -20,11 +21,11 @@ from plenaria.llm.batches import text_slices
 
 # Elements that never hold the article's text.
 SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg menu dialog".split()
+    "head script style noscript template nav footer aside button select textarea iframe object svg menu dialog".split()
 )
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +57,10 @@ class Element:
     score: float = 0.0
     chars: int = 0
     linked: int = 0
+    # Its place among the page's elements; parents come before what they hold.
+    number: int = 0
+    # The closest element that starts a block, itself included.
+    block: Element | None = None
 
 
 @dataclass
@@ -73,21 +78,30 @@ class PageTree(HTMLParser):
         self.at = Element("", None)
         self.blocks = [Block(self.at)]
         self.links = 0
+        self.elements = 1
+        # How many elements of each kind are open, so that deep pages are not searched in vain.
+        self.open: Counter[str] = Counter()
 
     def _close(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         found = self.at
         while found.tag != tag:
             # An inline end tag closes nothing beyond its block.
             if found.parent is None or (tag not in BLOCKS and tag not in SKIPPED and found.tag in BLOCKS):
                 return
             found = found.parent
+        for gone in _lineage(self.at):
+            self.open[gone.tag] -= 1
+            if gone is found:
+                break
         self.at = found.parent or found
         if tag in BLOCKS or tag in SKIPPED:
             self.links = 0
             self.blocks.append(Block(self.at))
 
     def _inside(self, tag: str, until: tuple[str, ...]) -> bool:
-        found: Element | None = self.at
+        found: Element | None = self.at if self.open[tag] else None
         while found is not None and found.tag not in until:
             if found.tag == tag:
                 return True
@@ -116,7 +130,12 @@ class PageTree(HTMLParser):
         if tag == "header" and not self._inside("article", ()):
             furniture = True
         names = () if tag in ("html", "body", *ARTICLES) else FURNITURE.findall(LAYOUT.sub("", named))
-        self.at = Element(tag, self.at, self.at.skipped or furniture, frozenset(name.lower() for name in names))
+        # A form is furniture, unless it wraps the page.
+        names = {name.lower() for name in names} | ({tag} if tag == "form" else set())
+        self.at = Element(tag, self.at, self.at.skipped or furniture, frozenset(names), number=self.elements)
+        self.at.block = self.at if tag in BLOCKS else self.at.parent.block
+        self.elements += 1
+        self.open[tag] += 1
         if tag in BLOCKS or tag in SKIPPED:
             self.links = 0
             self.blocks.append(Block(self.at))
@@ -147,44 +166,66 @@ def main_text(html: str) -> str:
     blocks = [(block, _SPACES.sub(" ", "".join(block.parts)).strip()) for block in tree.blocks]
     blocks = [(block, text) for block, text in blocks if text]
     furniture = _furniture(blocks)
-    found: list[tuple[Block, str]] = []
+    if furniture:
+        gone = _below(_around([block.holder for block, _ in blocks]), furniture)
+        blocks = [(block, text) for block, text in blocks if block.holder not in gone]
     for block, text in blocks:
-        if furniture and _within(block.holder, furniture):
-            continue
-        found.append((block, text))
-        holder: Element | None = block.holder
+        holder = block.holder.block
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= LEAST_PARAGRAPH else 0
         points *= 1 - min(1.0, block.linked / len(text))
-        while holder is not None and holder.tag not in BLOCKS:
-            holder = holder.parent
         container = holder.parent if holder is not None and holder.tag not in ("div", "section", *ARTICLES, "body") else holder
         for share in SHARES:
             if container is None:
                 break
             container.score += points * share
             container = container.parent
-        while holder is not None:
+        if holder is not None:
             holder.chars += len(text)
             holder.linked += block.linked
-            holder = holder.parent
-    if not found:
+    if not blocks:
         return ""
-    kept, around = _containers([block.holder for block, _ in found])
+    everyone = _around([block.holder for block, _ in blocks])
+    for each in sorted(everyone, key=_number, reverse=True):
+        if each.parent is not None:
+            each.parent.chars += each.chars
+            each.parent.linked += each.linked
+    kept, around = _containers(everyone)
+    inside = _below(everyone, kept)
     return "\n\n".join(
         text
-        for block, text in found
-        if _within(block.holder, kept) or (block.holder in around and block.linked <= MOST_LINKED * len(text))
+        for block, text in blocks
+        if block.holder in inside or (block.holder in around and block.linked <= MOST_LINKED * len(text))
     )
 
 
+def _number(element: Element) -> int:
+    return element.number
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element
         element = element.parent
 
 
-def _within(element: Element, kept: set[Element]) -> bool:
-    return any(above in kept for above in _lineage(element))
+def _around(elements: list[Element]) -> dict[Element, None]:
+    """These elements and all above them, each once; what was met before is not climbed again."""
+    found: dict[Element, None] = {}
+    for element in elements:
+        for above in _lineage(element):
+            if above in found:
+                break
+            found[above] = None
+    return found
+
+
+def _below(everyone: dict[Element, None], kept: set[Element]) -> set[Element]:
+    """The elements that are in ``kept`` or inside one that is."""
+    inside: set[Element] = set()
+    for each in sorted(everyone, key=_number):
+        if each in kept or each.parent in inside:
+            inside.add(each)
+    return inside
 
 
 def _furniture(blocks: list[tuple[Block, str]]) -> set[Element]:
@@ -195,48 +236,53 @@ def _furniture(blocks: list[tuple[Block, str]]) -> set[Element]:
     and a name counts for nothing where its elements together hold most of the
     prose.  Wordy furniture needs the page's title as well.
     """
-    if not any(above.names for block, _ in blocks for above in _lineage(block.holder)):
+    everyone = _around([block.holder for block, _ in blocks])
+    if not any(each.names for each in everyone):
         return set()
     sizes = _prose(blocks)
     articles = [each for each in sizes if each.tag == "article"]
     held = [each for each in sizes if each.tag == "main"] + sorted(articles, key=sizes.__getitem__)[-1:]
     titles = [each for each in sizes if each.tag == "h1"]
-    holding = {above for each in held for above in _lineage(each)}
-    titled = {above for each in titles for above in _lineage(each)} | holding
+    holding = set(_around(held))
+    titled = set(_around(titles)) | holding
     wordy = {each for each in sizes if each not in titled and any(WORDY.match(name) for name in each.names)}
 
-    sizes = _prose([(block, text) for block, text in blocks if not _within(block.holder, wordy)])
+    gone = _below(everyone, wordy)
+    sizes = _prose([(block, text) for block, text in blocks if block.holder not in gone])
     half = max(sizes.values(), default=0) / 2
     named = {each for each in sizes if each.names and each not in holding and sizes[each] <= half}
     together: dict[str, int] = {}
-    for each in named:
-        for name in each.names:
-            if not any(above in named and name in above.names for above in _lineage(each.parent)):
-                together[name] = together.get(name, 0) + sizes[each]
+    above: dict[Element | None, frozenset[str]] = {None: frozenset()}
+    for each in sorted(sizes, key=_number):
+        names = above[each.parent]
+        for name in each.names - names if each in named else ():
+            together[name] = together.get(name, 0) + sizes[each]
+        above[each] = names | each.names if each in named and not each.names <= names else names
     usual = {name for name, size in together.items() if size > half}
     return wordy | {each for each in named if not each.names <= usual}
 
 
 def _prose(blocks: list[tuple[Block, str]]) -> dict[Element, int]:
     """How many characters outside links every element holds."""
-    sizes: dict[Element, int] = {}
+    sizes = dict.fromkeys(_around([block.holder for block, _ in blocks]), 0)
     for block, text in blocks:
-        for above in _lineage(block.holder):
-            sizes[above] = sizes.get(above, 0) + max(0, len(text) - block.linked)
+        sizes[block.holder] += max(0, len(text) - block.linked)
+    for each in sorted(sizes, key=_number, reverse=True):
+        if each.parent is not None:
+            sizes[each.parent] += sizes[each]
     return sizes
 
 
-def _containers(holders: list[Element]) -> tuple[set[Element], set[Element]]:
+def _containers(everyone: dict[Element, None]) -> tuple[set[Element], set[Element]]:
     """The elements to keep whole, and those around them whose own text belongs to the article too.
 
     An article is often dealt over sections of unequal length, with its title
     outside them, so without an article element only links tell what to drop.
     """
-    everyone = dict.fromkeys(above for holder in holders for above in _lineage(holder))
     discounted = {each: each.score * (1 - each.linked / max(1, each.chars)) for each in everyone}
     best = max(everyone, key=discounted.__getitem__)
     if discounted[best] <= 0:
-        best = next((each for each in everyone if each.tag in ARTICLES), holders[0])
+        best = next((each for each in everyone if each.tag in ARTICLES), next(iter(everyone)))
         best = best if best.tag in ARTICLES else [*_lineage(best)][-1]
     article = [above for above in _lineage(best) if above.tag in ARTICLES]
     if article:
@@ -249,14 +295,16 @@ def _containers(holders: list[Element]) -> tuple[set[Element], set[Element]]:
 def extract_pages(pages: DataFrame, column: str = "html") -> DataFrame:
     """Add ``main_text`` to every page; a null or empty page gives an empty text.
 
-    All other columns stay as they are, and repeated rows give repeated results.
+    All other columns stay as they are, and repeated rows give repeated results.  A column of that name is replaced.
     """
     pages = pages.withColumn(column, F.coalesce(F.col(column).cast("string"), F.lit("")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, column):
             texts = [main_text(html) for html in batch.column(column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "main_text"])
+            kept = [batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], [*names, "main_text"])
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pages.dtypes)
+    names = [name for name in pages.columns if name != "main_text"]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in pages.dtypes if name in names)
     return pages.mapInArrow(extract, f"{schema}, main_text string")
