@@ -45,9 +45,12 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    votes = read_table(spark, args.tables, "ballots")
+    if args.refreshes:
+        votes = refresh.refreshed_votes(votes, reports.increments_folder(args.refreshes)).drop("run_date")
     built = reports.build_reports(
         spark,
-        read_table(spark, args.tables, "ballots"),
+        votes,
         read_table(spark, args.tables, "gov_terms"),
         months=args.months,
         work=os.path.join(args.output, "rated-votes"),
@@ -88,6 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     p_rep = sub.add_parser("reports", help="build and export every report of a vote table")
     p_rep.add_argument("--tables", required=True)
     p_rep.add_argument("--output", required=True)
+    p_rep.add_argument("--refreshes", help="output folder of earlier refreshes, whose votes belong to the table")
     p_rep.add_argument("--months", type=int, nargs="+", default=[1])
     p_ref = sub.add_parser("refresh", help="append new roll calls and rebuild reports into a new run folder")
     p_ref.add_argument("--tables", required=True)

@@ -81,6 +81,20 @@ def member_scorecard(votes: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Members whose support, votes or attendance differ between two scorecards, or who are new.
+
+    Old values are NULL for new members.  Members that only the old scorecard has are left out.
+    """
+    measures = {"pro_pct": "pro_pct", "votes": "total_votes", "attendance": "attendance"}
+    before = old.select("term", "member_id", *[F.col(column).alias(f"old_{name}") for name, column in measures.items()])
+    after = new.select("term", "member_id", "member_name", "party", *[F.col(column).alias(f"new_{name}") for name, column in measures.items()])
+    same = [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in measures]
+    changed = after.join(before, ["term", "member_id"], "left").where(~(same[0] & same[1] & same[2]))
+    pairs = [f"{when}_{name}" for name in measures for when in ("old", "new")]
+    return changed.select("term", "member_id", "member_name", "party", *pairs)
+
+
 def party_member_scorecard(votes: DataFrame) -> DataFrame:
     """Member scorecards inside each party.
 

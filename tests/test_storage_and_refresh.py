@@ -8,10 +8,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from plenaria.plans import reports
 from plenaria.plans.load import Dimensions
-from plenaria.plans.refresh import append_increment, incremental_append, refresh_window, refreshed_votes
+from plenaria.plans.refresh import append_increment, incremental_append, incremental_rows, refresh_window, refreshed_votes
 from plenaria.schemas import DOCUMENT_SCHEMA, VOTE_SCHEMA
 from plenaria.session import work_dir
 from plenaria.sources.exports import export_json_document
@@ -137,13 +138,40 @@ def test_increments_leave_stored_files_alone(spark, stored, tmp_path):
     increments = str(tmp_path / "increments")
     assert refreshed_votes(stored, increments).count() == stored.count()
     append_increment(spark.createDataFrame([vote("8", "z", dt.date(2021, 1, 1))], VOTE_SCHEMA), increments, dt.date(2021, 2, 1))
-    before = {name: os.path.getsize(os.path.join(increments, name)) for name in os.listdir(increments) if name.startswith("part-")}
+
+    def files():
+        return {os.path.join(at, name): os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(increments) for name in names if name.startswith("part-")}
+
+    before = files()
+    assert len(before) >= 2
     append_increment(spark.createDataFrame([vote("9", "y", dt.date(2021, 3, 1))], VOTE_SCHEMA), increments, dt.date(2021, 4, 1))
-    assert before.items() <= {name: os.path.getsize(os.path.join(increments, name)) for name in os.listdir(increments)}.items()
+    assert before.items() <= files().items()
     added = refreshed_votes(stored, increments).where("run_date is not null").orderBy("run_date").collect()
     assert [(row.member_id, row.run_date) for row in added] == [("8", dt.date(2021, 2, 1)), ("9", dt.date(2021, 4, 1))]
 
 
+def test_rows_of_a_broken_refresh_arrive_with_the_next_one(spark, stored, tmp_path):
+    increments, day = str(tmp_path / "increments"), dt.date(2021, 5, 1)
+    new = spark.createDataFrame([vote("8", "z", day), vote("9", "z", day)], VOTE_SCHEMA)
+    append_increment(stored.limit(0), increments, dt.date(2021, 5, 2))
+    # What a run leaves that stopped while its files were moved: some rows, and no entry in the list.
+    new.limit(1).withColumn("run_date", F.lit(day)).write.parquet(os.path.join(increments, "rows", "20210503-broken"))
+    assert refreshed_votes(stored, increments).count() == stored.count()
+    append_increment(new, increments, dt.date(2021, 5, 4))
+    assert refreshed_votes(stored, increments).where("run_date is not null").count() == 2
+
+
+def test_refresh_and_stream_stop_on_overlapping_terms(spark, stored, tmp_path):
+    day = dt.date(2020, 1, 1)
+    terms = spark.createDataFrame([("A", day, dt.date(2021, 1, 1)), ("B", dt.date(2021, 1, 1), dt.date(2022, 1, 1))],
+                                  "term string, start_date date, end_date date")
+    dims = Dimensions(terms=terms, aliases=None, descriptions=None)
+    with pytest.raises(ValueError, match="overlap"):
+        incremental_rows(stored, None, None, None, dims, end_year=2022)
+    with pytest.raises(ValueError, match="overlap"):
+        stream_votes(spark, str(tmp_path), str(tmp_path / "table"), str(tmp_path / "checkpoint"), None, None, dims)
+
+
 def test_jobs_that_write_need_a_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     session = spark.newSession()

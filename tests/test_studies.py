@@ -11,6 +11,7 @@ import pytest
 
 from plenaria.operators import chamber, positions, suggestions, trends
 from plenaria.operators.cleaning import rated_votes
+from plenaria.operators.scorecards import scorecard_changes
 from plenaria.schemas import VOTE_COLUMNS, VOTE_SCHEMA
 
 PARTIES = ["AAA", "BBB", "Sem Partido"]
@@ -290,6 +291,19 @@ def test_suggestions_ignore_case_accents_and_word_order(spark):
     assert dict(found["SILVA,  JOSE DA", "SP"]).get("4", 2 / 13) == pytest.approx(2 / 13)
 
 
+def test_scorecard_changes(spark):
+    kinds = "term string, member_id string, member_name string, party string, pro_pct double, total_votes long, attendance double"
+    old = [("T", "1", "A", "X", 0.5, 10, 0.9), ("T", "2", "B", "X", 0.5, 10, 0.9), ("T", "3", "C", "X", 0.5, 10, 0.9), ("T", "9", "Z", "X", 0.1, 1, 0.1)]
+    new = [("T", "1", "New name", "Y", 0.5, 10, 0.9), ("T", "2", "B", "Y", 0.5, 10, 0.8), ("T", "3", "C", "X", 0.6, 11, 0.9), ("T", "4", "D", "X", 1.0, 1, 0.1)]
+    found = scorecard_changes(spark.createDataFrame(old, kinds), spark.createDataFrame(new, kinds))
+    assert found.columns[4:] == ["old_pro_pct", "new_pro_pct", "old_votes", "new_votes", "old_attendance", "new_attendance"]
+    assert [tuple(row) for row in found.orderBy("member_id").collect()] == [
+        ("T", "2", "B", "Y", 0.5, 0.5, 10, 10, 0.9, 0.8),
+        ("T", "3", "C", "X", 0.5, 0.6, 10, 11, 0.9, 0.9),
+        ("T", "4", "D", "X", None, 1.0, None, 1, None, 0.1),
+    ]
+
+
 def test_normal_form(spark):
     names = ["Ñandú  d'Ávila-2", "ÀÇÃO", "é a", "...", ""]
     frame = spark.createDataFrame([(name,) for name in names], "name string")
