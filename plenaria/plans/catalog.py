@@ -521,6 +521,16 @@ def reconcile_with_source(spark: SparkSession, base: str) -> DataFrame:
     return audits.reconcile_with_source(_t(spark, base, "ballots"), source)
 
 
+def repair_vote_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table with lost and corrected roll calls taken from the documents, written beside the old one."""
+    listings, landed_votes = _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR), fresh_dir(spark, "source-votes")
+    source = load.build_vote_table(listings, _details(spark, base), _docs(spark, base), _dims(spark, base), latest_only=True).votes
+    votetable.write_vote_table(source, landed_votes)
+    repaired = fresh_dir(spark, "repaired-votes")
+    votetable.write_vote_table(refresh.repaired_votes(_t(spark, base, "ballots"), votetable.read_vote_table(spark, landed_votes)), repaired)
+    return votetable.read_vote_table(spark, repaired)
+
+
 def roll_call_results(spark: SparkSession, base: str) -> DataFrame:
     """How the chamber decided each roll call and by how much the government's side won."""
     return rollcalls.roll_call_results(_t(spark, base, "ballots"))

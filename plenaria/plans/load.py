@@ -11,6 +11,7 @@ from plenaria.operators.backfill import append_manual_sessions, backfill_rows
 from plenaria.operators.cleaning import drop_non_votes, drop_unidentified
 from plenaria.operators.dimensions import assign_term, canonicalize_party, check_terms, describe_party
 from plenaria.operators.ingest import explode_ballots, link_bill_documents, roll_calls_in_listing_year
+from plenaria.operators.rollcalls import ROLL_CALL
 from plenaria.schemas import VOTE_COLUMNS
 from plenaria.session import fresh_dir
 from plenaria.sources.votetable import read_vote_table, write_vote_table
@@ -31,12 +32,20 @@ class LoadResult:
     skipped_bills: DataFrame
 
 
+def _latest_versions(roll_calls: DataFrame) -> DataFrame:
+    """Each roll call only as the latest fetched document with it has it; of documents fetched at once, all."""
+    latest = roll_calls.groupBy(*ROLL_CALL).agg(F.max("fetched_at").alias("latest")).alias("latest")
+    same = [F.col(f"found.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in ROLL_CALL]
+    return roll_calls.alias("found").join(latest, [*same, F.col("found.fetched_at") == F.col("latest.latest")], "left_semi")
+
+
 def document_ballots(
-    listings: DataFrame, details: DataFrame, documents: DataFrame, dims: Dimensions
+    listings: DataFrame, details: DataFrame, documents: DataFrame, dims: Dimensions, latest_only: bool = False
 ) -> DataFrame:
     """Ballots of the listed bills' roll calls, normalised but not yet cleaned."""
+    found = roll_calls_in_listing_year(listings, details, documents)
     # One landed document may hold a large share of all roll calls.
-    rc = roll_calls_in_listing_year(listings, details, documents).repartition("roll_call_id")
+    rc = (_latest_versions(found) if latest_only else found).repartition("roll_call_id")
     ballots = explode_ballots(rc).withColumnRenamed("party_raw", "party")
     ballots = canonicalize_party(ballots, dims.aliases)
     ballots = describe_party(ballots, dims.descriptions)
@@ -50,14 +59,16 @@ def build_vote_table(
     documents: DataFrame,
     dims: Dimensions,
     keep_all: bool = False,
+    latest_only: bool = False,
 ) -> LoadResult:
     """The clean vote table of the landed documents, with the bills that had none.
 
     ``listings`` are already restricted to the requested years.  Ballots
     without a member id drop, and absent or chair codes drop unless
-    ``keep_all``; the result has no two equal rows.
+    ``keep_all``; the result has no two equal rows.  With ``latest_only`` a
+    roll call that the source corrected counts as last fetched.
     """
-    raw = document_ballots(listings, details, documents, dims)
+    raw = document_ballots(listings, details, documents, dims, latest_only)
     votes = drop_non_votes(drop_unidentified(raw), keep_all=keep_all).dropDuplicates()
     _, skipped = link_bill_documents(listings, details, documents)
     return LoadResult(votes=votes, skipped_bills=skipped)

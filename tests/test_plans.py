@@ -24,6 +24,7 @@ WRITING_JOBS = {
     "export_json_documents",
     "refresh_reports",
     "participation_weight",
+    "repair_vote_table",
 }
 PLAN_JOBS = sorted(
     name

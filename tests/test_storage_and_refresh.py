@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plenaria.plans import reports
-from plenaria.plans.load import Dimensions
-from plenaria.plans.refresh import append_increment, incremental_append, incremental_rows, refresh_window, refreshed_votes
+from plenaria.plans.load import Dimensions, build_vote_table
+from plenaria.plans.refresh import append_increment, incremental_append, incremental_rows, refresh_window, refreshed_votes, repaired_votes
 from plenaria.schemas import DOCUMENT_SCHEMA, VOTE_SCHEMA
 from plenaria.session import work_dir
 from plenaria.sources.exports import export_json_document
@@ -161,6 +161,30 @@ def test_rows_of_a_broken_refresh_arrive_with_the_next_one(spark, stored, tmp_pa
     assert refreshed_votes(stored, increments).where("run_date is not null").count() == 2
 
 
+def test_repair_takes_lost_and_corrected_roll_calls_from_the_latest_documents(spark):
+    day, later = dt.date(2021, 3, 2), dt.datetime(2021, 3, 9)
+    documents = spark.createDataFrame([doc("1", ["1", "2"]), doc("1", ["2", "3"], fetched=later), doc("7", ["5"])], DOCUMENT_SCHEMA)
+    listings = spark.createDataFrame([(2021, "b1", "02/03/2021")], "listing_year int, bill_id string, vote_date_text string")
+    details = spark.createDataFrame([("b1", "PL", "1", "2020")], "bill_id string, _tipo string, _numero string, _ano string")
+    dims = Dimensions(
+        terms=spark.createDataFrame([("T", dt.date(2019, 1, 1), dt.date(2022, 12, 31))], "term string, start_date date, end_date date"),
+        aliases=spark.createDataFrame([], "alias string, canonical string"),
+        descriptions=spark.createDataFrame([("PX", "Party X")], "party string, description string"),
+    )
+    source = build_vote_table(listings, details, documents, dims, latest_only=True).votes
+    calls = {row.roll_call_id for row in source.collect()}
+    assert len(calls) == 2 and sorted(row.member_id for row in source.collect()) == ["2", "3", "5"]
+    corrected = source.where("member_id = '2'").first()
+    old = [{**corrected.asDict(), "member_id": "1"}, {**corrected.asDict(), "member_id": "2", "vote": "Não"}]
+    kept = [vote("8", "by hand", day), vote("8", "by hand", day)]
+    stored = spark.createDataFrame([[row[name] for name in VOTE_SCHEMA.names] for row in old] + kept, VOTE_SCHEMA)
+    repaired = repaired_votes(stored, source)
+    assert sorted((row.member_id, row.vote) for row in repaired.collect()) == [("2", "Sim"), ("3", "Sim"), ("5", "Sim"), ("8", "Sim"), ("8", "Sim")]
+    assert repaired_votes(repaired, source).exceptAll(repaired).isEmpty() and repaired.exceptAll(repaired_votes(repaired, source)).isEmpty()
+    earlier = stored.withColumn("vote_date", F.date_sub("vote_date", 1))
+    assert repaired_votes(earlier, source).count() == earlier.count()
+
+
 def test_refresh_and_stream_stop_on_overlapping_terms(spark, stored, tmp_path):
     day = dt.date(2020, 1, 1)
     terms = spark.createDataFrame([("A", day, dt.date(2021, 1, 1)), ("B", dt.date(2021, 1, 1), dt.date(2022, 1, 1))],
