@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plenaria.functions.dates import parse_day_first
 from plenaria.functions.text import ustrip
+from plenaria.operators.dimensions import canonicalize_party
 from plenaria.session import bounded_broadcast
 
 # Bench code of the government leader in the guidance block.
@@ -57,6 +58,27 @@ def government_guidance(benches: F.Column, bench: str = GOVERNMENT_BENCH) -> F.C
     ).otherwise(F.lit(FREE_VOTE))
 
 
+def bench_digest(benches: F.Column) -> F.Column:
+    """A digest of a roll call's bench block: a short key for everything that follows from the block."""
+    return F.sha2(F.to_json(benches), 256)
+
+
+def bench_guidance(documents: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every party's own guidance in each different bench block of the documents.
+
+    A party is named by its current name.  The first bench of a party counts;
+    blank, missing or free guidance gives no row.
+    """
+    blocks = documents.select(F.explode("Votacoes.Votacao.orientacaoBancada.bancada").alias("benches"))
+    blocks = blocks.select(bench_digest(F.col("benches")).alias("bench_digest"), "benches").dropDuplicates(["bench_digest"])
+    benches = blocks.select("bench_digest", F.posexplode("benches").alias("place", "bench"))
+    named = benches.select("bench_digest", "place", ustrip("bench._Sigla").alias("party"), ustrip("bench._orientacao").alias("said"))
+    first = canonicalize_party(named, aliases).groupBy("bench_digest", "party").agg(F.min(F.struct("place", "said")).alias("first"))
+    return first.select("bench_digest", "party", F.col("first.said").alias("party_guidance")).where(
+        ~F.col("party_guidance").isin("", FREE_VOTE)
+    )
+
+
 def explode_roll_calls(documents: DataFrame, strict_dates: bool = False) -> DataFrame:
     """One row per roll call of each document, header stripped and derived.
 
@@ -88,6 +110,7 @@ def explode_roll_calls(documents: DataFrame, strict_dates: bool = False) -> Data
         parse_day_first(date_text, strict=strict_dates).alias("vote_date"),
         roll_call_id(date_text, time_text, session).alias("roll_call_id"),
         government_guidance(F.col("_rc.orientacaoBancada.bancada")).alias("guidance"),
+        bench_digest(F.col("_rc.orientacaoBancada.bancada")).alias("bench_digest"),
         ballots.alias("_ballots"),
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.operators.cleaning import dedupe_votes, drop_non_votes
+from plenaria.operators.cleaning import FREE_VOTE, dedupe_votes, drop_non_votes, drop_unidentified
+from plenaria.schemas import VOTE_COLUMNS
 
 ROLL_CALL = ["roll_call_id", "bill_type", "bill_number", "bill_year"]
 NO_PARTY = "Sem Partido"
@@ -49,3 +50,29 @@ def party_line_loyalty(ballots: DataFrame) -> DataFrame:
     counted, loyal = F.sum("n"), F.sum(F.when(F.col("vote").eqNullSafe(F.col("line")), F.col("n")).otherwise(0))
     rates = measured.groupBy("term", "member_id").agg(counted.alias("counted_votes"), loyal.alias("line_votes"))
     return rates.withColumn("loyalty", F.col("line_votes") / F.col("counted_votes"))
+
+
+def party_guidance_followed(ballots: DataFrame, guidance: DataFrame) -> DataFrame:
+    """How often each party's members followed its own guidance, and how often that was the government's.
+
+    ``ballots`` are vote rows with the ``bench_digest`` of their roll call;
+    ``guidance`` says what each party asked for in each bench block.  Votes
+    without guidance of their own party are left out, and rows that arrive
+    again count once.  ``with_government`` counts the guided roll calls in
+    which both said the same.
+    """
+    votes = drop_non_votes(drop_unidentified(ballots)).where(F.col("term").isNotNull())
+    led = votes.join(guidance, ["bench_digest", "party"]).select(*VOTE_COLUMNS, "party_guidance").distinct()
+    guided = ~F.coalesce(F.col("guidance"), F.lit("")).isin("", FREE_VOTE)
+    calls = led.groupBy("term", "party", *ROLL_CALL).agg(
+        F.count("*").alias("votes"),
+        F.count_if(F.col("vote") == F.col("party_guidance")).alias("followed"),
+        F.max(guided).alias("guided"),
+        F.max(guided & (F.col("party_guidance") == F.col("guidance"))).alias("agreed"),
+    )
+    return calls.groupBy("term", "party").agg(
+        F.sum("votes").alias("votes"),
+        F.sum("followed").alias("followed"),
+        F.count_if("guided").alias("roll_calls"),
+        F.count_if("agreed").alias("with_government"),
+    )

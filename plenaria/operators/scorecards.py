@@ -65,6 +65,15 @@ def member_scorecard(votes: DataFrame) -> DataFrame:
         latest_of(F.struct("member_name", "party", "state")).alias("_latest"),
     )
     scope = votes.groupBy("term").agg(F.count_distinct("roll_call_id").alias("scope_roll_calls"))
+    return scorecard_of_counts(per_member, scope)
+
+
+def scorecard_of_counts(per_member: DataFrame, scope: DataFrame) -> DataFrame:
+    """The scorecard of members whose votes are counted, with the roll calls of each term.
+
+    ``per_member`` holds ``total_votes``, ``pro_votes``, ``roll_calls`` and the
+    member's latest name, party and state as the struct ``_latest``.
+    """
     return per_member.join(scope, "term").select(
         "term",
         "member_id",

@@ -23,6 +23,7 @@ from plenaria.plans import load, refresh, reports
 from plenaria.session import fresh_dir, read_table, table_path
 from plenaria.sources import landed, votetable
 from plenaria.streaming.ingest import stream_votes
+from plenaria.streaming.scorecards import read_scorecards, stream_scorecards
 
 # Years of landed listings a full load covers, and the day a refresh runs as of.
 FIRST_LISTING_YEAR = 2019
@@ -565,6 +566,31 @@ def stream_vote_ingest(spark: SparkSession, base: str) -> DataFrame:
     return votetable.read_vote_table(spark, table)
 
 
+def stream_member_scorecards(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed documents table into member scorecards, and read those of the last batch."""
+    folder, docs_file = fresh_dir(spark, "live-scorecards"), table_path(base, "roll_call_docs")
+    query = stream_scorecards(
+        spark,
+        base,
+        folder,
+        _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR),
+        _details(spark, base),
+        _dims(spark, base),
+        file_pattern=os.path.basename(docs_file),
+        schema=spark.read.parquet(docs_file).schema,
+    )
+    query.awaitTermination()
+    return read_scorecards(spark, folder)
+
+
+def party_guidance_followed(spark: SparkSession, base: str) -> DataFrame:
+    """How often members follow their own party's guidance, and how often it is the government's."""
+    listings = _listings(spark, base, FIRST_LISTING_YEAR, LAST_LISTING_YEAR)
+    documents, dims = _docs(spark, base), _dims(spark, base)
+    ballots = load.document_ballots(listings, _details(spark, base), documents, dims, extra=("bench_digest",))
+    return rollcalls.party_guidance_followed(ballots, ingest.bench_guidance(documents, dims.aliases))
+
+
 # --- storage and export -----------------------------------------------------
 
 

@@ -40,9 +40,17 @@ def _latest_versions(roll_calls: DataFrame) -> DataFrame:
 
 
 def document_ballots(
-    listings: DataFrame, details: DataFrame, documents: DataFrame, dims: Dimensions, latest_only: bool = False
+    listings: DataFrame,
+    details: DataFrame,
+    documents: DataFrame,
+    dims: Dimensions,
+    latest_only: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Ballots of the listed bills' roll calls, normalised but not yet cleaned."""
+    """Ballots of the listed bills' roll calls, normalised but not yet cleaned.
+
+    ``extra`` names columns of the roll calls to keep beside those of the vote table.
+    """
     found = roll_calls_in_listing_year(listings, details, documents)
     # One landed document may hold a large share of all roll calls.
     rc = (_latest_versions(found) if latest_only else found).repartition("roll_call_id")
@@ -50,7 +58,7 @@ def document_ballots(
     ballots = canonicalize_party(ballots, dims.aliases)
     ballots = describe_party(ballots, dims.descriptions)
     ballots = assign_term(ballots, dims.terms)
-    return ballots.select(*VOTE_COLUMNS)
+    return ballots.select(*VOTE_COLUMNS, *extra)
 
 
 def build_vote_table(

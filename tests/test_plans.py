@@ -18,6 +18,7 @@ WRITING_JOBS = {
     "successive_refreshes",
     "incremental_refresh_vote_table",
     "stream_vote_ingest",
+    "stream_member_scorecards",
     "write_read_vote_table",
     "build_reports",
     "export_report_csv",
