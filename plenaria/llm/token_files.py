@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plenaria.llm.batches import text_slices
 from plenaria.llm.tokens import encoder
+from plenaria.session import bounded_broadcast
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
@@ -84,13 +85,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files with ``start``, the number of ids before it in the corpus.
 
     The starts of the parts come from the narrow columns alone: one row per
-    part is ordered, never the documents.
+    part is ordered, never the documents, and ids are not shuffled.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)).alias("base"))
-    return files.join(starts, "part").select(
+    return files.join(bounded_broadcast(starts), "part").select(
         "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
 

@@ -30,7 +30,8 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        # Texts that hold one of these are encoded whole.
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._spaces_matter = self._ids(["a b"])[0].size != self._ids(["a  b"])[0].size
         # With spaces, every piece but a text's first starts with the only token that begins with a space.
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
@@ -69,7 +70,8 @@ class Encoder:
         cut: list[list[str]] = []
         whole: dict[int, str] = {}
         for row, text in enumerate(texts):
-            if self._spaces_matter and (_LOOKS_AHEAD.search(text) or _FIRST in text):
+            alone = any(token in text for token in self._special)
+            if alone or self._spaces_matter and (_LOOKS_AHEAD.search(text) or _FIRST in text):
                 whole[row] = text
                 cut.append([])
                 continue

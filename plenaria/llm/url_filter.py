@@ -2,7 +2,8 @@
 
 Pages that a curated rule decides are the labels.  FP-growth finds combinations
 of URL tokens that occur with the label ``block``; rules with enough support
-and confidence then judge the pages that no curated rule covers.
+and confidence, from several sites, then judge the pages that no curated rule
+covers.
 """
 
 from __future__ import annotations
@@ -63,36 +64,61 @@ def mined_rules(labelled: DataFrame, least_support: float, least_pages: int, lea
     return each.groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("token"))
 
 
+def site(host: Column) -> Column:
+    """The last two parts of a host, which its subdomains share."""
+    return F.substring_index(host, ".", -2)
+
+
+def fitting_combinations(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """URLs (with ``tokens``) beside every mined combination that they hold in full (``wanted``)."""
+    index = bounded_broadcast(mined.withColumnRenamed("tokens", "wanted"))
+    hits = urls.withColumn("token", F.explode("tokens")).join(index, "token")
+    return hits.where(F.size(F.array_except("wanted", "tokens")) == 0)
+
+
+def backed_by_sites(mined: DataFrame, labelled: DataFrame, least_sites: int) -> DataFrame:
+    """The combinations that mean ``block`` on at least ``least_sites`` sites.
+
+    One site's blocked section says nothing about like-named sections elsewhere.
+    """
+    blocked = labelled.where("verdict = 'block'").select("tokens", "site").distinct()
+    sites = fitting_combinations(blocked, mined).groupBy("wanted").agg(F.count_distinct("site").alias("sites"))
+    return mined.join(sites.where(F.col("sites") >= least_sites).select(F.col("wanted").alias("tokens")), "tokens", "left_semi")
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]],
     least_support: float = 0.002,
     least_pages: int = 10,
     least_confidence: float = 0.9,
+    least_sites: int = 2,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``confidence`` to pages with a ``url``.
 
     A curated rule fits its host and all subdomains if the path starts with the
     rule's; the longest one decides.  Pages without a rule are blocked if a
     mined combination fits (``confidence`` is that of the surest one) and else
-    allowed.  A null or malformed URL has an empty host and path and is
+    allowed; a combination needs blocked pages of ``least_sites`` sites.  A null or malformed URL has an empty host and path and is
     allowed; repeated rows get equal verdicts.  Columns of these names in the
     input are replaced.
     """
     parsed = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     parsed = parsed.withColumn("_rule", _fitting_rule(rules, F.col("host"), F.col("path")))
     urls = parsed.select("host", "path", "_rule").withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    labelled = saved(urls.where("_rule is not null").select("tokens", F.col("_rule.verdict").alias("verdict")), "labelled-urls")
+    known = urls.where("_rule is not null").select("tokens", site(F.col("host")).alias("site"), F.col("_rule.verdict").alias("verdict"))
+    labelled = saved(known, "labelled-urls")
     open_urls = urls.where("_rule is null").select("host", "path", "tokens").distinct()
-    mined = saved(mined_rules(labelled, least_support, least_pages, least_confidence), "url-rules") if not labelled.isEmpty() else None
-    if mined is None:
+    if labelled.isEmpty():
         fired = open_urls.select("host", "path", F.lit(None).cast("double").alias("confidence")).limit(0)
     else:
-        index = bounded_broadcast(mined.withColumnRenamed("tokens", "wanted"))
-        hits = open_urls.withColumn("token", F.explode("tokens")).join(index, "token")
-        hits = hits.where(F.size(F.array_except("wanted", "tokens")) == 0)
-        fired = hits.groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
-    judged = parsed.drop("confidence").join(fired, ["host", "path"], "left")
+        mined = saved(mined_rules(labelled, least_support, least_pages, least_confidence), "url-rules")
+        mined = saved(backed_by_sites(mined, labelled, least_sites), "backed-url-rules")
+        fired = fitting_combinations(open_urls, mined).groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
+    # Pages with a curated rule or without a host match nothing; they stay out of the join, where one key would gather them.
+    parsed, searched = parsed.drop("confidence"), F.col("_rule").isNull() & (F.col("host") != "")
+    judged = parsed.where(searched).join(fired, ["host", "path"], "left")
+    judged = judged.unionByName(parsed.where(~searched).withColumn("confidence", F.lit(None).cast("double")))
     confidence = F.when(F.col("_rule").isNull(), F.col("confidence"))
     verdict = F.coalesce("_rule.verdict", F.when(confidence.isNotNull(), "block").otherwise("allow"))
     names = [name for name in pages.columns if name not in ("host", "path", "rule", "verdict", "confidence")]

@@ -232,6 +232,15 @@ def test_longest_url_rule_decides_and_mined_rules_do_the_rest(spark):
     assert len(found) == len(urls)
 
 
+def test_a_blocked_section_of_one_site_does_not_spread(spark):
+    urls = [f"http://h{n}.one.org/es/{n}" for n in range(40)] + [f"http://h{n}.one.org/en/{n}" for n in range(40)]
+    pages = spark.createDataFrame([(n, url) for n, url in enumerate([*urls, "http://two.net/es/5", None, None])], "page_id long, url string")
+    rules = [("block", "one.org/es/"), ("allow", "org/")]
+    for least, verdict in ((1, "block"), (2, "allow")):
+        found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, least_sites=least).collect()}
+        assert len(found) == 83 and found[80] == verdict and found[81] == found[82] == "allow"
+
+
 def test_neighbours_reach_nine_tenths_of_exact_search(spark):
     values = np.random.default_rng(1).normal(size=(1500, 12)) + np.repeat(np.eye(12)[:10] * 3, 150, axis=0)
     values[100:160] = values[100]
