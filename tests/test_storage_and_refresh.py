@@ -134,6 +134,29 @@ def test_stream_leaves_known_keys_alone_whatever_their_term(spark, tmp_path):
         assert read_vote_table(spark, table).count() == 4
 
 
+def test_a_batch_opens_only_the_keys_and_files_that_it_needs(spark, tmp_path):
+    table, day = str(tmp_path / "table"), dt.date(2021, 3, 2)
+    write_vote_table(spark.createDataFrame([vote("1", f"r{n}", day) for n in range(40)], VOTE_SCHEMA).coalesce(1), table)
+    for at, _, names in os.walk(table):
+        for name in names:
+            os.utime(os.path.join(at, name), (1_600_000_000, 1_600_000_000))
+    write_vote_table(spark.createDataFrame([vote("1", "last", day)], VOTE_SCHEMA).coalesce(1), table, mode="append")
+    base = remember_base(spark, table)
+    with_keys = spark.read.parquet(os.path.join(base, next(name for name in os.listdir(base) if name.startswith("keys-"))))
+    needed = {row.key_part for row in with_keys.where("roll_call_id = 'r7'").collect()}
+    old = [os.path.join(at, name) for at, _, names in os.walk(table) for name in names if os.path.getmtime(os.path.join(at, name)) < 1_700_000_000]
+    other = [os.path.join(at, name) for at, _, names in os.walk(base) for name in names if "key_part=" in at and int(at.split("key_part=")[1]) not in needed]
+    assert len(needed) == 1 and any(path.endswith(".parquet") for path in old) and len(other) > 20
+    for path in [*old, *other]:
+        # Whoever opens one of these files fails.
+        with open(path, "wb") as file:
+            file.write(b"unreadable")
+        os.utime(path, (1_600_000_000, 1_600_000_000))
+    append_new_keys(spark, spark.createDataFrame([vote("1", "r7", day, vote="Não"), vote("2", "r7", day)], VOTE_SCHEMA), table, base)
+    added = [os.path.join(at, name) for at, _, names in os.walk(table) for name in names if name.endswith(".parquet") and os.path.join(at, name) not in old]
+    assert sorted((row.member_id, row.roll_call_id) for row in spark.read.parquet(*added).collect()) == [("1", "last"), ("2", "r7")]
+
+
 def test_increments_leave_stored_files_alone(spark, stored, tmp_path):
     increments = str(tmp_path / "increments")
     assert refreshed_votes(stored, increments).count() == stored.count()
