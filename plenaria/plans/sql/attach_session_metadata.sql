@@ -13,9 +13,16 @@ WITH m AS (
 ), res AS (
   SELECT att.*, ids.matched_id FROM att LEFT JOIN ids USING (term, member_name)
 ), ov AS (
-  SELECT member_name, min(member_id) AS oid FROM (SELECT DISTINCT member_name, member_id FROM id_overrides)
-  GROUP BY member_name HAVING count(*) = 1
+  -- Of several listed ids: who voted in the term, then who did so for the state, then the smallest.
+  SELECT a.member_name, a.term, a.state,
+         min({'absent': s.term IS NULL, 'elsewhere': s.state IS DISTINCT FROM trim(a.state, ' '), 'id': o.member_id}).id AS oid
+  FROM (SELECT DISTINCT member_name, term, state FROM att) a
+  JOIN id_overrides o USING (member_name)
+  LEFT JOIN (SELECT DISTINCT member_id, term, state FROM ballots) s ON s.member_id = o.member_id AND s.term = a.term
+  WHERE o.member_id IS NOT NULL
+  GROUP BY a.member_name, a.term, a.state
 ), fin AS (
-  SELECT res.*, coalesce(res.matched_id, ov.oid) AS member_id FROM res LEFT JOIN ov USING (member_name)
+  SELECT res.*, coalesce(res.matched_id, ov.oid) AS member_id FROM res
+  LEFT JOIN ov ON ov.member_name = res.member_name AND ov.term = res.term AND ov.state IS NOT DISTINCT FROM res.state
 )
 SELECT session_key, member_name, vote, party, state, term, vote_date, vote_time, roll_call_id, bill_type, bill_number, bill_year, guidance FROM att

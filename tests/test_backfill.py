@@ -64,6 +64,20 @@ def test_overrides_fill_only_unmatched(spark, inputs):
     assert all(r.term == "T2" and r.roll_call_id == "MANUAL.1" and r.bill_year == "2017" for r in rows)
 
 
+def test_a_name_listed_for_several_members_goes_to_the_one_who_sat_in_the_term(spark, inputs):
+    manual, sessions, _, aliases, descriptions = inputs
+    ballots = spark.createDataFrame(
+        [("20", "Twin Name", "T2", "SP"), ("21", "Twin Name", "T2", "RJ"), ("10", "Ana Lima", "T2", "SP"), ("05", "Ana Lima", "T1", "SP")],
+        "member_id string, member_name string, term string, state string",
+    )
+    overrides = spark.createDataFrame(
+        [("ANA LIMA", "05"), ("ANA LIMA", "10"), ("Twin Name", "20"), ("Twin Name", "21"), ("Gone", "31"), ("Gone", "30")],
+        "member_name string, member_id string",
+    )
+    rows = backfill_rows(tag_manual_ballots(manual), sessions, ballots, overrides, aliases, descriptions).collect()
+    assert sorted((r.member_name, r.member_id) for r in rows) == [("ANA LIMA", "10"), ("Ana Lima", "10"), ("Gone", "30"), ("Twin Name", "21")]
+
+
 def test_session_files_read_in_one_pass(spark, tmp_path):
     folder = tmp_path / "sessions"
     folder.mkdir()
