@@ -7,7 +7,10 @@ import os
 
 import pytest
 
+from plenaria.operators.cleaning import dedupe_votes
+from plenaria.operators.scorecards import duplicate_ballot_audit
 from plenaria.plans import catalog
+from plenaria.schemas import VOTE_COLUMNS
 from tests.conftest import data_root
 
 # Jobs that write tables or files as they run; their read-back plans are
@@ -87,3 +90,9 @@ def test_empty_bins_cost_no_further_scan(spark, small_tables, name):
     scans = [line for line in plan.splitlines() if line.startswith("Location") and "ballots.parquet" in line]
     # One scan counts votes, the other the roll calls that attendance is measured against.
     assert 1 <= len(scans) <= 2
+
+
+def test_ballots_are_dealt_once_to_find_repeats_and_count_them(spark):
+    votes = spark.createDataFrame([tuple("1" for _ in VOTE_COLUMNS)], ", ".join(f"{name} string" for name in VOTE_COLUMNS))
+    plan = duplicate_ballot_audit(dedupe_votes(votes))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
