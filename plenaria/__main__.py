@@ -53,7 +53,7 @@ def run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
         votes,
         read_table(spark, args.tables, "gov_terms"),
         months=args.months,
-        work=os.path.join(args.output, "rated-votes"),
+        work=os.path.join(args.output, "distinct-votes"),
     )
     reports.export_csv_reports(built, args.output)
     reports.export_json_reports(built, args.output)

@@ -10,6 +10,7 @@ import pytest
 from plenaria.operators.cleaning import dedupe_votes
 from plenaria.operators.scorecards import duplicate_ballot_audit
 from plenaria.plans import catalog
+from plenaria.plans.reports import materialize_distinct_votes
 from plenaria.schemas import VOTE_COLUMNS
 from tests.conftest import data_root
 
@@ -96,3 +97,11 @@ def test_ballots_are_dealt_once_to_find_repeats_and_count_them(spark):
     votes = spark.createDataFrame([tuple("1" for _ in VOTE_COLUMNS)], ", ".join(f"{name} string" for name in VOTE_COLUMNS))
     plan = duplicate_ballot_audit(dedupe_votes(votes))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reports_shuffle_counts_instead_of_stored_votes(spark, tmp_path):
+    votes = spark.createDataFrame([tuple("1" for _ in VOTE_COLUMNS)] * 2, ", ".join(f"{name} string" for name in VOTE_COLUMNS))
+    stored = materialize_distinct_votes(spark, votes, str(tmp_path / "votes"))
+    assert stored.count() == 1
+    plan = duplicate_ballot_audit(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
