@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plenaria.operators import chamber, positions, suggestions, trends
@@ -309,3 +310,11 @@ def test_normal_form(spark):
     frame = spark.createDataFrame([(name,) for name in names], "name string")
     got = [row[0] for row in frame.select(suggestions.normal_form("name")).collect()]
     assert got == ["2 avila d nandu", "acao", "a e", "", ""]
+
+
+def test_roll_calls_are_laid_out_a_bounded_number_at_a_time():
+    calls, members = 5000, 600
+    batch = pa.RecordBatch.from_pydict({"term": ["T1", "T2"] * (calls // 2), "call": list(range(calls))})
+    parts = list(positions._by_term(batch, {"T1": members, "T2": 10}))
+    assert all(len(part) * members <= positions.MOST_CELLS for term, part in parts if term == "T1")
+    assert sorted(call for _, part in parts for call in part.column("call").to_pylist()) == list(range(calls))
