@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from plenaria.operators.cleaning import dedupe_votes
-from plenaria.operators.scorecards import duplicate_ballot_audit
+from plenaria.operators.cleaning import dedupe_votes, rated_votes
+from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
 from plenaria.plans import catalog
 from plenaria.plans.reports import materialize_distinct_votes
 from plenaria.schemas import VOTE_COLUMNS
@@ -105,3 +105,14 @@ def test_reports_shuffle_counts_instead_of_stored_votes(spark, tmp_path):
     assert stored.count() == 1
     plan = duplicate_ballot_audit(stored)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_votes_of_members_who_stay_in_their_party_are_never_sorted(spark, small_tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
+    try:
+        plan = party_switchers(rated_votes(spark.read.parquet(os.path.join(small_tables, "ballots.parquet"))))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
