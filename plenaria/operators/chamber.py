@@ -45,13 +45,18 @@ def party_turnout(ballots: DataFrame) -> DataFrame:
     Seats are never looked up by ranges of days: each spell of a member in a
     party adds one on its first day and takes one away after its last, and a
     running sum over the days of a term gives the seats of each party.
+
+    Votes are dealt by day, once: a member's party on a day and the roll calls
+    that they voted in come from the same rows.
     """
     votes = drop_non_votes(drop_unidentified(ballots)).where("term is not null")
+    dealt = votes.select("vote_date", "term", "vote_time", *ROLL_CALL, "party", "member_id").repartition("vote_date")
     order = F.struct("vote_date", minutes_of_day("vote_time").alias("minutes"), "roll_call_id", "party")
-    days = votes.groupBy("term", "member_id", "vote_date").agg(F.max(order).getField("party").alias("party"))
+    cast = F.collect_set(F.struct(*ROLL_CALL)).alias("cast")
+    days = dealt.groupBy("term", "member_id", "vote_date").agg(F.max(order).getField("party").alias("party"), cast)
     member = Window.partitionBy("term", "member_id").orderBy("vote_date")
     before, after = F.lag("party").over(member), F.lead("vote_date").over(member)
-    known = days.withColumns({"first": F.lag("vote_date").over(member).isNull() | ~before.eqNullSafe(F.col("party")), "next": after})
+    known = days.drop("cast").withColumns({"first": F.lag("vote_date").over(member).isNull() | ~before.eqNullSafe(F.col("party")), "next": after})
     # A party ends on the first day of the next one, or after the member's last day.
     entries = known.where("first").select("term", "vote_date", "party", F.lit(1).alias("step"))
     left = known.withColumn("to", F.lead("party").over(member)).where("next is null or not (to <=> party)")
@@ -64,7 +69,7 @@ def party_turnout(ballots: DataFrame) -> DataFrame:
     daily = steps.union(asked.select("term", "party", "vote_date", "step")).groupBy("term", "party", "vote_date").agg(F.sum("step").alias("step"))
     seats = F.sum("step").over(Window.partitionBy("term", "party").orderBy("vote_date")).alias("seats")
     held = daily.select("term", "party", "vote_date", seats).where("seats > 0")
-    voted = votes.select("term", "vote_date", *ROLL_CALL, "member_id").distinct().join(days, ["term", "member_id", "vote_date"])
+    voted = days.select("term", "vote_date", "party", F.inline("cast"))
     voted = voted.groupBy("term", "vote_date", *ROLL_CALL, "party").agg(F.count("*").alias("voted"))
     rows = called.join(held, ["term", "vote_date"]).join(voted, ["term", "vote_date", *ROLL_CALL, "party"], "left")
     rows = rows.withColumn("voted", F.coalesce("voted", F.lit(0)).cast("long"))

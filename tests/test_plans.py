@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from plenaria.operators.chamber import party_turnout
 from plenaria.operators.cleaning import dedupe_votes, rated_votes
 from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
 from plenaria.plans import catalog
@@ -116,3 +117,9 @@ def test_votes_of_members_who_stay_in_their_party_are_never_sorted(spark, small_
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     semi = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_turnout_deals_votes_by_day_only(spark, small_tables):
+    plan = party_turnout(spark.read.parquet(os.path.join(small_tables, "ballots.parquet")))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "member_id" in line and "vote_date" in line]
