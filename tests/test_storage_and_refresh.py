@@ -43,6 +43,13 @@ def test_round_trip_keeps_rows_text_and_nulls(spark, stored, tmp_path, fmt):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
 
 
+def test_csv_table_takes_little_more_room_for_repeated_fields(stored, tmp_path):
+    rows = stored.crossJoin(stored.sparkSession.range(1000)).drop("id").coalesce(1)
+    write_vote_table(rows, str(tmp_path / "table"), "csv")
+    # The text has more than 50 characters a row.
+    assert sum(file.stat().st_size for file in (tmp_path / "table").iterdir()) < 5 * rows.count()
+
+
 def test_refresh_window_lists_every_year(stored):
     rows = refresh_window(stored, dt.date(2023, 3, 31)).collect()
     assert [r.listing_year for r in rows] == [2020, 2021, 2022, 2023]
