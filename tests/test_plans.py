@@ -10,7 +10,7 @@ import pytest
 from plenaria.operators.chamber import party_turnout
 from plenaria.operators.cleaning import dedupe_votes, rated_votes
 from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
-from plenaria.plans import catalog
+from plenaria.plans import catalog, reports, studies
 from plenaria.plans.reports import materialize_distinct_votes
 from plenaria.schemas import VOTE_COLUMNS
 from tests.conftest import data_root
@@ -123,3 +123,10 @@ def test_turnout_deals_votes_by_day_only(spark, small_tables):
     plan = party_turnout(spark.read.parquet(os.path.join(small_tables, "ballots.parquet")))._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert dealt and not [line for line in dealt if "member_id" in line and "vote_date" in line]
+
+
+def test_scorecard_changes_read_the_votes_that_the_reports_share(spark, small_tables, monkeypatch):
+    for export in ("export_csv_reports", "export_json_reports"):
+        monkeypatch.setattr(reports, export, lambda built, folder: None)
+    read = studies.refresh_report_changes(spark, small_tables).inputFiles()
+    assert read and all("/distinct-votes/" in file for file in read)
