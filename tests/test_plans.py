@@ -6,9 +6,12 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from plenaria.operators import cleaning
 from plenaria.operators.chamber import party_turnout
 from plenaria.operators.cleaning import dedupe_votes, rated_votes
+from plenaria.operators.rollcalls import roll_call_results
 from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
 from plenaria.plans import catalog, reports, studies
 from plenaria.plans.reports import materialize_distinct_votes
@@ -130,3 +133,21 @@ def test_scorecard_changes_read_the_votes_that_the_reports_share(spark, small_ta
         monkeypatch.setattr(reports, export, lambda built, folder: None)
     read = studies.refresh_report_changes(spark, small_tables).inputFiles()
     assert read and all("/distinct-votes/" in file for file in read)
+
+
+@pytest.mark.parametrize("job", [duplicate_ballot_audit, roll_call_results])
+def test_larger_vote_tables_are_dealt_into_more_parts(spark, monkeypatch, job):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 3)
+    columns = [F.col("id").cast("string").alias(name) for name in VOTE_COLUMNS]
+    votes = spark.range(40).select(*columns)
+    found = job(dedupe_votes(votes) if job is duplicate_ballot_audit else votes)
+    assert found.rdd.getNumPartitions() == 14
+
+
+def test_stored_votes_get_more_buckets_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 1)
+    monkeypatch.setattr(reports, "PARTS_PER_BUCKET", 2)
+    columns = [F.col("id").cast("string").alias(name) for name in VOTE_COLUMNS]
+    stored = materialize_distinct_votes(spark, spark.range(90).select(*columns), str(tmp_path / "votes"))
+    assert duplicate_ballot_audit(stored).rdd.getNumPartitions() == 45
+    assert stored.count() == 90
