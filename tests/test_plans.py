@@ -144,6 +144,17 @@ def test_larger_vote_tables_are_dealt_into_more_parts(spark, monkeypatch, job):
     assert found.rdd.getNumPartitions() == 14
 
 
+MEMBER_JOBS = [
+    "member_series_monthly",
+]
+
+
+@pytest.mark.parametrize("name", MEMBER_JOBS)
+def test_results_per_member_move_votes_once(spark, small_tables, name):
+    plan = getattr(catalog, name)(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "member_id" in line]) == 1
+
+
 def test_stored_votes_get_more_buckets_as_they_grow(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cleaning, "ROWS_PER_PART", 1)
     monkeypatch.setattr(reports, "PARTS_PER_BUCKET", 2)
