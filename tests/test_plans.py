@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plenaria.operators import cleaning
 from plenaria.operators.chamber import party_turnout
 from plenaria.operators.cleaning import dedupe_votes, rated_votes
-from plenaria.operators.rollcalls import roll_call_results
+from plenaria.operators.rollcalls import party_line_loyalty, roll_call_results
 from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
 from plenaria.plans import catalog, reports, studies
 from plenaria.plans.reports import materialize_distinct_votes
@@ -144,6 +144,12 @@ def test_larger_vote_tables_are_dealt_into_more_parts(spark, monkeypatch, job):
     assert found.rdd.getNumPartitions() == 14
 
 
+def test_loyalty_deals_votes_once_and_joins_nothing(spark, small_tables):
+    plan = party_line_loyalty(spark.read.parquet(os.path.join(small_tables, "ballots.parquet")))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "roll_call_id" in line]) == 1
+
+
 MEMBER_JOBS = [
     "member_series_monthly",
     "member_series_quarterly",
