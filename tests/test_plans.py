@@ -153,6 +153,7 @@ def test_loyalty_deals_votes_once_and_joins_nothing(spark, small_tables):
 MEMBER_JOBS = [
     "member_series_monthly",
     "member_series_quarterly",
+    "member_series_yearly_raw",
 ]
 
 
