@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plenaria.plans import reports
@@ -43,6 +44,16 @@ def test_round_trip_keeps_rows_text_and_nulls(spark, stored, tmp_path, fmt):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
 
 
+def test_rows_of_all_terms_are_written_as_they_come(spark, stored, tmp_path, monkeypatch):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: (during.append(int(spark.conf.get(setting))), write(*args)))
+    before = spark.conf.get(setting)
+    write_vote_table(stored, str(tmp_path / "votes"))
+    assert during[0] > 1
+    assert spark.conf.get(setting) == before
+
+
 def test_csv_table_takes_little_more_room_for_repeated_fields(stored, tmp_path):
     rows = stored.crossJoin(stored.sparkSession.range(1000)).drop("id").coalesce(1)
     write_vote_table(rows, str(tmp_path / "table"), "csv")
