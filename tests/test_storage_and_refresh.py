@@ -137,6 +137,13 @@ def test_json_document_has_one_format_at_any_size(spark, tmp_path, rows):
         assert found == (expected if key is None else {row["name"]: row for row in expected})
 
 
+def test_keys_of_the_table_are_stored_once_each(spark, stored, tmp_path):
+    table = str(tmp_path / "votes")
+    write_vote_table(stored.unionByName(stored), table)
+    keys = spark.read.parquet(os.path.join(remember_base(spark, table), "keys-*"))
+    assert keys.count() == keys.distinct().count() == stored.select("member_id", "roll_call_id").distinct().count()
+
+
 def test_stream_leaves_known_keys_alone_whatever_their_term(spark, tmp_path):
     table = str(tmp_path / "table")
     day = dt.date(2021, 3, 2)
