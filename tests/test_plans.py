@@ -154,6 +154,7 @@ MEMBER_JOBS = [
     "member_series_monthly",
     "member_series_quarterly",
     "member_series_yearly_raw",
+    "bin_opening_affiliation",
 ]
 
 
