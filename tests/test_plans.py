@@ -164,7 +164,7 @@ def test_results_per_member_move_votes_once(spark, small_tables, name):
     assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "member_id" in line]) == 1
 
 
-@pytest.mark.parametrize("name", ["member_scorecard"])
+@pytest.mark.parametrize("name", ["member_scorecard", "party_member_scorecard"])
 def test_votes_are_not_dealt_again_to_count_roll_calls(spark, small_tables, name):
     plan = getattr(catalog, name)(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY") == 1
