@@ -144,6 +144,29 @@ def test_larger_vote_tables_are_dealt_into_more_parts(spark, monkeypatch, job):
     assert found.rdd.getNumPartitions() == 14
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeated_rows_are_found_by_their_hashes(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 3)
+    monkeypatch.setattr(cleaning, "MOST_REPEATED", most)
+    # Rows 0 to 9 come twice; without their NULLs, rows 10 and 11 would read alike.
+    columns = [F.when(F.col("id") < 10, F.col("id").cast("string")).otherwise(F.lit("x")).alias(name) for name in VOTE_COLUMNS[2:]]
+    ends = [F.when(F.col("id") != row, F.lit("y")).alias(name) for row, name in zip((10, 11), VOTE_COLUMNS)]
+    rows = spark.range(12).select(*ends, *columns)
+    votes = rows.unionByName(rows.limit(10))
+    found = cleaning.without_repeats(votes)
+    assert found.columns == list(VOTE_COLUMNS)
+    assert sorted(found.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+@pytest.mark.parametrize("name", ["duplicate_ballot_audit"])
+def test_only_the_needed_columns_of_large_tables_travel(spark, small_tables, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 1000)
+    found = getattr(catalog, name)(spark, small_tables)
+    steps = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    dealt = [step for step in steps if "REPARTITION_BY_NUM" in step]
+    assert dealt and not any("party_description" in step for step in dealt)
+
+
 def test_loyalty_deals_votes_once_and_joins_nothing(spark, small_tables):
     plan = party_line_loyalty(spark.read.parquet(os.path.join(small_tables, "ballots.parquet")))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
