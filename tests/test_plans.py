@@ -158,7 +158,7 @@ def test_repeated_rows_are_found_by_their_hashes(spark, monkeypatch, most):
     assert sorted(found.collect(), key=str) == sorted(rows.collect(), key=str)
 
 
-@pytest.mark.parametrize("name", ["duplicate_ballot_audit"])
+@pytest.mark.parametrize("name", ["duplicate_ballot_audit", "roll_call_results"])
 def test_only_the_needed_columns_of_large_tables_travel(spark, small_tables, monkeypatch, name):
     monkeypatch.setattr(cleaning, "ROWS_PER_PART", 1000)
     found = getattr(catalog, name)(spark, small_tables)
