@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plenaria.operators import chamber, positions, suggestions, trends
 from plenaria.operators.cleaning import rated_votes
@@ -213,6 +214,16 @@ def loss_of(x, calls, cast):
     return loss
 
 
+def test_stored_roll_calls_grow_with_votes_not_with_members(spark):
+    # Every member votes in a roll call of their own.
+    rows = spark.range(30).selectExpr("'One' AS term", "CAST(id AS STRING) AS id")
+    columns = {name: F.lit("Sim") if name in ("vote", "guidance") else F.col("term") if name == "term" else F.col("id") for name in VOTE_COLUMNS}
+    votes = positions._yes_no(rows.select(*[column.alias(name) for name, column in columns.items()]))
+    stored = positions._roll_calls(votes, positions._numbered_members(votes), 2)
+    assert sorted(rows_of(stored.select("term", F.explode("member")))) == [("One", member) for member in range(30)]
+    assert stored.select(F.sum(F.size("y"))).first()[0] == 30
+
+
 def test_positions_have_the_least_loss(table, ballots):
     found = defaultdict(dict)
     for row in positions.member_positions(table).collect():
