@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from plenaria.operators import cleaning
 from plenaria.operators.chamber import party_turnout
-from plenaria.operators.cleaning import dedupe_votes, rated_votes
+from plenaria.operators.cleaning import dedupe_votes, rated_of_distinct, rated_votes
 from plenaria.operators.rollcalls import party_line_loyalty, roll_call_results
 from plenaria.operators.scorecards import duplicate_ballot_audit, party_switchers
+from plenaria.operators.series import member_series
 from plenaria.plans import catalog, reports, studies
 from plenaria.plans.reports import materialize_distinct_votes
 from plenaria.schemas import VOTE_COLUMNS
@@ -111,6 +112,13 @@ def test_reports_shuffle_counts_instead_of_stored_votes(spark, tmp_path):
     assert "Exchange" not in plan
 
 
+def test_monthly_reports_of_members_do_not_move_stored_votes(spark, small_tables, tmp_path):
+    ballots, terms = (spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")) for name in ("ballots", "gov_terms"))
+    stored = materialize_distinct_votes(spark, ballots, str(tmp_path / "votes"))
+    plan = member_series(rated_of_distinct(stored), terms)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(member_id" not in plan
+
+
 def test_votes_of_members_who_stay_in_their_party_are_never_sorted(spark, small_tables):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
